@@ -269,3 +269,110 @@ def approx_top_streets_by_city_job(spark: SparkSession, tables_dir: str) -> Data
 
 def sample_sales_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_sales_by_city(_sales(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+
+_OC = "CASE WHEN contains(postcode, ' ') THEN regexp_extract(postcode, '^[^ ]*?([A-Z0-9]*) ', 1) END"
+_YEAR = "CAST(year(transaction_date) AS INTEGER)"
+_MONTH = "CAST(date_trunc('month', transaction_date) AS DATE)"
+
+MONTHLY_PRICE_STATS_BY_OUTCODE_SQL = f"""
+SELECT {_OC} AS outward_code, {_MONTH} AS month_start, count(*) AS n_sales, avg(price) AS avg_price
+FROM sold_homes GROUP BY 1, 2
+"""
+
+YEARLY_STATS_BY_CITY_SQL = f"""
+SELECT city, {_YEAR} AS sale_year, count(*) AS n_sales, count(price) AS n_priced,
+       min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM sold_homes GROUP BY 1, 2
+"""
+
+PRICE_BAND_COUNTS_SQL = f"""
+SELECT {_YEAR} AS sale_year,
+       CASE WHEN price >= 1000000 THEN 1000000 WHEN price >= 500000 THEN 500000
+            WHEN price >= 250000 THEN 250000 WHEN price >= 100000 THEN 100000
+            WHEN price >= 0 THEN 0 END AS band_floor,
+       count(*) AS n_sales
+FROM sold_homes GROUP BY 1, 2
+"""
+
+PROPERTY_MIX_BY_YEAR_SQL = f"""
+SELECT sale_year, type, new_build, n_sales, n_sales / sum(n_sales) OVER (PARTITION BY sale_year) AS share
+FROM (SELECT {_YEAR} AS sale_year, type, new_build, count(*) AS n_sales FROM sold_homes GROUP BY 1, 2, 3)
+"""
+
+MEDIAN_PRICE_BY_CITY_YEAR_SQL = f"""
+SELECT city, {_YEAR} AS sale_year, count(price) AS n_priced,
+       CAST(quantile_cont(price, 0.5) AS DOUBLE) AS median_price
+FROM sold_homes WHERE price IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_OUTCODES_BY_YEAR_SQL = f"""
+SELECT sale_year, CAST(rank AS INTEGER) AS rank, outward_code, n_sales FROM (
+  SELECT sale_year, outward_code, n_sales,
+         row_number() OVER (PARTITION BY sale_year ORDER BY n_sales DESC, outward_code ASC) AS rank
+  FROM (SELECT {_YEAR} AS sale_year, {_OC} AS outward_code, count(*) AS n_sales
+        FROM sold_homes WHERE transaction_date IS NOT NULL GROUP BY 1, 2)
+  WHERE outward_code IS NOT NULL AND outward_code <> '')
+WHERE rank <= 10
+"""
+
+SALES_WITHIN_KM_OF_POINT_SQL = f"""
+WITH near AS (
+  SELECT DISTINCT postcode FROM outcodes
+  WHERE postcode IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL
+    AND 2 * 6371.0088 * asin(least(1, sqrt(
+          pow(sin(radians(CAST(x AS DOUBLE) - 51.525) / 2), 2)
+          + cos(radians(51.525)) * cos(radians(CAST(x AS DOUBLE)))
+            * pow(sin(radians(CAST(y AS DOUBLE) + 0.116) / 2), 2)))) <= 10)
+SELECT {_MONTH} AS month_start, count(*) AS n_sales
+FROM sold_homes WHERE {_OC} IN (SELECT postcode FROM near) GROUP BY 1
+"""
+
+ROLLING_12M_PRICE_BY_CITY_SQL = """
+WITH m AS (
+  SELECT city, year(transaction_date) * 12 + month(transaction_date) - 1 AS mi,
+         count(*) AS n, sum(price) AS s
+  FROM sold_homes WHERE city IS NOT NULL AND transaction_date IS NOT NULL AND price IS NOT NULL
+  GROUP BY 1, 2)
+SELECT city, make_date(CAST(mi // 12 AS INTEGER), CAST(mi % 12 + 1 AS INTEGER), 1) AS month_start,
+       CAST(sum(n) OVER w AS BIGINT) AS n_12m, sum(s) OVER w / sum(n) OVER w AS avg_12m
+FROM m WINDOW w AS (PARTITION BY city ORDER BY mi RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+YEAR_OVER_YEAR_CHANGE_BY_CITY_SQL = f"""
+WITH y AS (
+  SELECT city, {_YEAR} AS sale_year, avg(price) AS avg_price FROM sold_homes
+  WHERE city IS NOT NULL AND transaction_date IS NOT NULL AND price IS NOT NULL GROUP BY 1, 2)
+SELECT a.city, a.sale_year, a.avg_price, b.avg_price AS prev_avg_price,
+       CASE WHEN b.avg_price <> 0 THEN a.avg_price / b.avg_price - 1 END AS change
+FROM y a LEFT JOIN y b ON a.city = b.city AND b.sale_year = a.sale_year - 1
+"""
+
+PRICE_SUMMARY_ROLLUP_SQL = """
+SELECT county, district, 0 AS level, count(*) AS n_sales, avg(price) AS avg_price FROM sold_homes GROUP BY 1, 2
+UNION ALL SELECT county, NULL, 1, count(*), avg(price) FROM sold_homes GROUP BY 1
+UNION ALL SELECT NULL, NULL, 2, count(*), avg(price) FROM sold_homes
+"""
+
+REGISTRATION_LAG_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', created) AS DATE) AS load_month, count(*) AS n_rows,
+       avg(lag) AS avg_lag_days, CAST(max(lag) AS INTEGER) AS max_lag_days,
+       count(*) FILTER (WHERE lag > 365) AS n_late
+FROM (SELECT created, date_diff('day', transaction_date, CAST(created AS DATE)) AS lag FROM sold_homes
+      WHERE created IS NOT NULL AND transaction_date IS NOT NULL)
+GROUP BY 1
+"""
+
+SALES_COUNT_BY_OUTCODE_SQL = f"SELECT {_OC} AS outward_code, count(*) AS n_sales FROM sold_homes GROUP BY 1"
+
+NEIGHBOURHOOD_SALES_COUNTS_SQL = f"""
+WITH p AS (SELECT DISTINCT postcode, x, y FROM outcodes
+           WHERE postcode IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL),
+pairs AS (SELECT DISTINCT a.postcode, b.postcode AS neighbour FROM p a JOIN p b
+          ON abs(a.x - b.x) < 0.1 AND abs(a.y - b.y) < 0.1),
+per AS (SELECT {_OC} AS code, count(*) AS n FROM sold_homes GROUP BY 1)
+SELECT pairs.postcode, count(*) AS n_neighbour_codes, CAST(coalesce(sum(per.n), 0) AS BIGINT) AS n_sales
+FROM pairs LEFT JOIN per ON per.code = pairs.neighbour GROUP BY 1
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from propsales.functions.columns import month_start
 from propsales.operators import reconcile as R
-from propsales.plans.feedchecks import load_lookup
+from propsales.plans.feedchecks import PARSED_LINES_CTE, load_lookup
 from propsales.schema import PAYLOAD, SALES_COLUMNS
 from propsales.sources.feed import parse_lines, snapshot_lines, valid_rows
 from propsales.sources.tables import load
@@ -160,3 +160,81 @@ def corrected_sale_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def lookup_release_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     release = load_lookup(load(spark, tables_dir, "outcode_file"))
     return lookup_release_diff(load(spark, tables_dir, "outcodes"), release)
+
+
+# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+
+_P = ", ".join(PAYLOAD)
+_SAME = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in PAYLOAD)
+_FEED = f"{PARSED_LINES_CTE}, feed AS (SELECT * FROM parsed WHERE snapshot = {SNAPSHOT})"
+
+FEED_ADDED_ROWS_SQL = f"""
+WITH {_FEED},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY {_P} ORDER BY line_no) AS rn FROM feed)
+SELECT {_P} FROM numbered a
+WHERE rn > 1 OR NOT EXISTS (SELECT 1 FROM sold_homes b WHERE {_SAME})
+"""
+
+FEED_REMOVED_ROWS_SQL = f"""
+WITH {_FEED}
+SELECT {_P} FROM sold_homes EXCEPT SELECT {_P} FROM feed
+"""
+
+DISTINCT_STORED_PAYLOADS_SQL = f"SELECT DISTINCT {_P} FROM sold_homes"
+
+DELETE_SALES_BY_IDS_SQL = f"""
+WITH {_FEED},
+removed AS (SELECT {_P} FROM sold_homes EXCEPT SELECT {_P} FROM feed)
+SELECT * FROM sold_homes WHERE id IS NULL OR id NOT IN (SELECT id FROM removed WHERE id IS NOT NULL)
+"""
+
+APPEND_LOADED_ROWS_SQL = f"""
+WITH {_FEED},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY {_P} ORDER BY line_no) AS rn FROM feed),
+added AS (SELECT {_P} FROM numbered a WHERE rn > 1 OR NOT EXISTS (SELECT 1 FROM sold_homes b WHERE {_SAME}))
+SELECT * FROM sold_homes
+UNION ALL
+SELECT id, TIMESTAMP '{LOADED_AT}' AS created, {", ".join(PAYLOAD[1:])} FROM added
+"""
+
+SYNC_SNAPSHOT_SQL = f"""
+WITH {_FEED},
+kept AS (SELECT DISTINCT {_P} FROM feed),
+stored AS (SELECT {_P}, min(created) AS created FROM sold_homes GROUP BY ALL)
+SELECT a.id, CASE WHEN EXISTS (SELECT 1 FROM stored b WHERE {_SAME})
+                  THEN (SELECT b.created FROM stored b WHERE {_SAME})
+                  ELSE TIMESTAMP '{LOADED_AT}' END AS created,
+       {", ".join("a." + c for c in PAYLOAD[1:])}
+FROM kept a
+"""
+
+CHANGE_COUNTS_SQL = f"""
+WITH {_FEED}
+SELECT (SELECT count(*) FROM (SELECT {_P} FROM feed EXCEPT SELECT {_P} FROM sold_homes)) AS n_added,
+       (SELECT count(*) FROM (SELECT {_P} FROM sold_homes EXCEPT SELECT {_P} FROM feed)) AS n_removed
+"""
+
+CHANGE_COUNTS_BY_MONTH_SQL = f"""
+WITH {_FEED},
+added AS (SELECT {_P} FROM feed EXCEPT SELECT {_P} FROM sold_homes),
+removed AS (SELECT {_P} FROM sold_homes EXCEPT SELECT {_P} FROM feed),
+tagged AS (SELECT transaction_date, 1 AS a, 0 AS r FROM added
+           UNION ALL SELECT transaction_date, 0, 1 FROM removed)
+SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month_start,
+       sum(a)::BIGINT AS n_added, sum(r)::BIGINT AS n_removed
+FROM tagged GROUP BY 1
+"""
+
+SNAPSHOT_CHANGES_SQL = f"""
+WITH {PARSED_LINES_CTE},
+old AS (SELECT DISTINCT {_P} FROM parsed WHERE snapshot = {SNAPSHOT}),
+new AS (SELECT DISTINCT {_P} FROM parsed WHERE snapshot = {NEXT_SNAPSHOT}),
+gone AS (SELECT id, count(*) AS n FROM (SELECT * FROM old EXCEPT SELECT * FROM new) GROUP BY id),
+came AS (SELECT id, count(*) AS n FROM (SELECT * FROM new EXCEPT SELECT * FROM old) GROUP BY id),
+ids AS (SELECT id FROM gone UNION SELECT id FROM came)
+SELECT ids.id, coalesce(gone.n, 0) AS n_removed, coalesce(came.n, 0) AS n_added,
+       CASE WHEN coalesce(gone.n, 0) = 0 THEN 'added' WHEN coalesce(came.n, 0) = 0 THEN 'withdrawn'
+            ELSE 'corrected' END AS change
+FROM ids LEFT JOIN gone ON gone.id IS NOT DISTINCT FROM ids.id
+         LEFT JOIN came ON came.id IS NOT DISTINCT FROM ids.id
+"""

@@ -81,3 +81,51 @@ def snapshot_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_outcode_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_lookup(load(spark, tables_dir, "outcode_file"))
+
+
+# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+
+_Q_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
+_PAYLOAD_SQL = ", ".join(
+    f"v[{i + 1}] AS {c}" if c not in ("price", "transaction_date") else
+    ("CAST(v[2] AS INTEGER) AS price" if c == "price" else
+     "CAST(left(v[3], 10) AS DATE) AS transaction_date")
+    for i, c in enumerate(PAYLOAD))
+
+# Every feed line with its decoded fields and validity (``ok``).
+PARSED_LINES_CTE = f"""
+cleaned AS (SELECT snapshot, line_no, line, replace(line, chr(13), '') AS c FROM feed_rows),
+split AS (
+  SELECT *, regexp_full_match(c, '{_Q_FIELD}(?:,{_Q_FIELD})*') AS quoted_ok,
+         list_transform(regexp_extract_all(',' || c, ',({_Q_FIELD})', 1),
+                        lambda x: CASE WHEN x = '' THEN NULL
+                                  WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"')
+                                  ELSE x END) AS v
+  FROM cleaned),
+checked AS (
+  SELECT *, c <> '' AND quoted_ok AND len(v) = 16
+        AND (v[2] IS NULL OR (regexp_full_match(v[2], '[+-]?[0-9]+') AND TRY_CAST(v[2] AS INTEGER) IS NOT NULL))
+        AND (v[3] IS NULL OR (regexp_full_match(v[3], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00)?')
+                              AND TRY_CAST(left(v[3], 10) AS DATE) IS NOT NULL))
+        AND coalesce(length(v[5]) <= 1, true) AND coalesce(length(v[6]) <= 1, true)
+        AND coalesce(length(v[7]) <= 1, true) AND coalesce(length(v[15]) <= 1, true)
+        AND coalesce(length(v[16]) <= 1, true) AS ok
+  FROM split),
+parsed AS (SELECT snapshot, line_no, {_PAYLOAD_SQL} FROM checked WHERE ok)
+"""
+
+PARSE_FEED_LINES_SQL = f"WITH {PARSED_LINES_CTE} SELECT * FROM parsed"
+
+FEED_LINE_ERRORS_SQL = f"WITH {PARSED_LINES_CTE} SELECT snapshot, line_no, line FROM checked WHERE NOT ok"
+
+SNAPSHOT_HEALTH_SQL = f"""
+WITH {PARSED_LINES_CTE},
+per AS (
+  SELECT snapshot, count(*) AS n_lines, count(*) FILTER (WHERE NOT ok) AS n_invalid FROM checked GROUP BY 1),
+pay AS (SELECT snapshot, count(*) AS n_payloads FROM (SELECT DISTINCT * EXCLUDE (line_no) FROM parsed) GROUP BY 1)
+SELECT s.seq, coalesce(per.n_lines, 0) AS n_lines, coalesce(per.n_invalid, 0) AS n_invalid,
+       coalesce(pay.n_payloads, 0) AS n_payloads,
+       coalesce(per.n_lines, 0) > 0 AND coalesce(per.n_invalid, 0) = 0 AS loadable
+FROM (SELECT DISTINCT seq FROM snapshot_manifest) s
+LEFT JOIN per ON per.snapshot = s.seq LEFT JOIN pay ON pay.snapshot = s.seq
+"""

@@ -144,3 +144,67 @@ def column_null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_outliers_by_outcode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_outliers_by_outcode(_sales(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+
+_P = ", ".join(PAYLOAD)
+_OC = "CASE WHEN contains(postcode, ' ') THEN regexp_extract(postcode, '^[^ ]*?([A-Z0-9]*) ', 1) END"
+
+DUPLICATE_PAYLOADS_REPORT_SQL = f"""
+SELECT {_P}, count(*) AS n_rows, count(DISTINCT created) AS n_created
+FROM sold_homes GROUP BY ALL HAVING count(*) >= 2
+"""
+
+SHARED_ID_REPORT_SQL = f"""
+SELECT id, count(*) AS n_payloads, sum(n)::BIGINT AS n_rows
+FROM (SELECT {_P}, count(*) AS n FROM sold_homes WHERE id IS NOT NULL GROUP BY ALL)
+GROUP BY id HAVING count(*) >= 2
+"""
+
+SALES_WITHOUT_LOOKUP_AREA_SQL = f"""
+SELECT outward_code, count(*) AS n_sales FROM (SELECT {_OC} AS outward_code FROM sold_homes)
+WHERE outward_code IS NOT NULL AND outward_code <> ''
+  AND outward_code NOT IN (SELECT postcode FROM outcodes WHERE postcode IS NOT NULL)
+GROUP BY 1
+"""
+
+LOOKUP_CODE_CONFLICTS_SQL = """
+SELECT postcode, sum(n)::BIGINT AS n_rows, count(*) AS n_versions
+FROM (SELECT postcode, name, x, y, count(*) AS n FROM outcodes WHERE postcode IS NOT NULL GROUP BY ALL)
+GROUP BY 1 HAVING count(*) >= 2
+"""
+
+POSTCODE_FORMAT_REPORT_SQL = """
+SELECT CASE WHEN postcode IS NULL THEN 'null' WHEN postcode = '' THEN 'empty'
+            WHEN regexp_full_match(postcode, '[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}') THEN 'standard'
+            WHEN regexp_full_match(postcode, '[A-Z]{1,2}[0-9][A-Z0-9]?') THEN 'outward_only'
+            ELSE 'other' END AS format,
+       count(*) AS n_rows
+FROM sold_homes GROUP BY 1
+"""
+
+CITY_SPELLING_VARIANTS_SQL = r"""
+WITH c AS (SELECT city, upper(regexp_replace(city, '^\s+|\s+$', '', 'g')) AS canonical, count(*) AS n_rows
+           FROM sold_homes WHERE city IS NOT NULL GROUP BY 1)
+SELECT city, canonical, n_rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {c} IS NULL) AS n_null, "
+    + (f"count(*) FILTER (WHERE {c} = '')" if c not in ("created", "price", "transaction_date")
+       else "CAST(0 AS BIGINT)")
+    + " AS n_empty FROM sold_homes"
+    for c in SALES_COLUMNS)
+
+PRICE_OUTLIERS_BY_OUTCODE_SQL = f"""
+WITH k AS (SELECT id, price, {_OC} AS outward_code, CAST(year(transaction_date) AS INTEGER) AS sale_year
+           FROM sold_homes WHERE price IS NOT NULL),
+k2 AS (SELECT * FROM k WHERE outward_code IS NOT NULL AND outward_code <> '' AND sale_year IS NOT NULL),
+g AS (SELECT outward_code, sale_year, CAST(quantile_cont(price, 0.5) AS DOUBLE) AS group_median
+      FROM k2 GROUP BY 1, 2 HAVING count(*) >= 20)
+SELECT k2.id, k2.outward_code, k2.sale_year, k2.price, g.group_median, k2.price / g.group_median AS ratio
+FROM k2 JOIN g USING (outward_code, sale_year)
+WHERE k2.price > 10 * g.group_median OR k2.price < g.group_median / 10
+"""

@@ -90,3 +90,39 @@ def monthly_sales_near_point_job(spark: SparkSession, tables_dir: str) -> DataFr
 
 def yearly_price_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_price_summary(load(spark, tables_dir, "sold_homes"))
+
+
+# Reference SQL (DuckDB dialect, over the tables as views of the same names)
+# that states what each report returns; the test suite compares against it.
+
+OUTWARD_CODE_SQL = "CASE WHEN contains(postcode, ' ') THEN regexp_extract(postcode, '^[^ ]*?([A-Z0-9]*) ', 1) END"
+BOX_SQL = "x > 51.425 AND x < 51.625 AND y > -0.216 AND y < -0.016"
+
+MONTHLY_SALES_BY_PREFIX_SQL = """
+SELECT count(*) AS n_sales, CAST(year(transaction_date) AS INTEGER) AS sale_year,
+       CAST(month(transaction_date) AS INTEGER) AS sale_month
+FROM sold_homes WHERE starts_with(postcode, 'SW8')
+GROUP BY 2, 3 ORDER BY 2 NULLS LAST, 3 NULLS LAST
+"""
+
+MONTHLY_SALES_BY_CITY_SQL = """
+SELECT count(*) AS n_sales, CAST(date_trunc('month', transaction_date) AS DATE) AS month_start
+FROM sold_homes WHERE city = 'LONDON' GROUP BY 2 ORDER BY 2 NULLS LAST
+"""
+
+NEARBY_POSTCODE_PATTERNS_SQL = f"SELECT postcode || '%' AS pattern FROM outcodes WHERE {BOX_SQL}"
+
+MONTHLY_SALES_NEAR_POINT_SQL = f"""
+SELECT count(*) AS n_sales, CAST(date_trunc('month', transaction_date) AS DATE) AS month_start
+FROM sold_homes
+WHERE {OUTWARD_CODE_SQL} IN (SELECT postcode FROM outcodes WHERE {BOX_SQL})
+GROUP BY 2 ORDER BY 2 DESC NULLS FIRST
+"""
+
+YEARLY_PRICE_SUMMARY_SQL = """
+SELECT count(*) AS n_sales, avg(price) AS avg_price,
+       CAST(date_trunc('year', transaction_date) AS DATE) AS year_start
+FROM sold_homes
+WHERE city = 'LONDON' AND price > 0 AND price < 1000000 AND transaction_date >= DATE '2014-01-01'
+GROUP BY 3
+"""
