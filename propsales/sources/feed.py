@@ -34,6 +34,18 @@ def read_landed(spark: SparkSession, path: str, snapshot: int) -> DataFrame:
                        F.col("value").alias("line"))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over every core when the scan yields fewer partitions
+    than the cluster has cores (one small file, say); parsing is CPU-bound.
+    Large inputs already arrive in many partitions and are left alone."""
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed payload and a rejection ``reason``.
 
@@ -42,7 +54,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     meaningful.
     """
     keys = [c for c in ("snapshot", "line_no") if c in lines.columns]
-    staged = with_fields(lines.select(*keys, "line"))
+    staged = with_fields(spread(lines.select(*keys, "line")))
     return staged.select(*keys, "line", *typed_payload(), rejection_reason().alias("reason"))
 
 
