@@ -164,15 +164,22 @@ def approx_price_quantiles_by_city_year(sales: DataFrame, accuracy: int = 10000)
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
 
 
-def approx_distinct_postcodes_by_outcode(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct full postcodes per outward code
-    (HyperLogLog++ sketches merged map-side)."""
+def approx_distinct_postcodes_by_outcode(sales: DataFrame) -> DataFrame:
+    """Rows and distinct full postcodes per outward code.
+
+    The count is exact: grouping by (code, postcode) first, with map-side
+    combining, shuffles at most one row per postcode and task, and the
+    number of postcodes in a country is small.  A HyperLogLog sketch would
+    save nothing here and, on the small sets most codes hold, its register
+    collisions already cost more than the allowed error.
+    """
     code = outward_code()
-    return (sales.select(code.alias("outward_code"), "postcode")
-                 .where(F.col("outward_code").isNotNull() & (F.col("outward_code") != ""))
-                 .groupBy("outward_code")
-                 .agg(F.count(F.lit(1)).alias("n_sales"),
-                      F.approx_count_distinct("postcode", rsd).alias("approx_postcodes")))
+    per_postcode = (sales.select(code.alias("outward_code"), "postcode")
+                         .where(F.col("outward_code").isNotNull() & (F.col("outward_code") != ""))
+                         .groupBy("outward_code", "postcode").agg(F.count(F.lit(1)).alias("_n")))
+    return (per_postcode.groupBy("outward_code")
+                        .agg(F.sum("_n").alias("n_sales"),
+                             F.count("postcode").alias("approx_postcodes")))
 
 
 def top_streets_by_city(sales: DataFrame, min_city_rows: int = 1000,

@@ -25,16 +25,20 @@ CUTOFF = dt.date(2026, 1, 1)
 
 
 def _effect(df: DataFrame, keys: list[str], resid: str, name: str) -> DataFrame:
-    return df.groupBy(*keys).agg((F.sum(resid) / (F.count(F.lit(1)) + F.lit(SHRINK))).alias(name))
+    """Shrunken mean residual per group, keyed by ``_key0``, ``_key1``, ..."""
+    effect = df.groupBy(*keys).agg((F.sum(resid) / (F.count(F.lit(1)) + F.lit(SHRINK))).alias(name))
+    return effect.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], name)
 
 
 def _join_effect(df: DataFrame, effect: DataFrame, keys: list[str], name: str) -> DataFrame:
-    on = [df[k].eqNullSafe(effect[k]) for k in keys]
-    cond = on[0]
-    for c in on[1:]:
-        cond = cond & c
+    """Add a group effect to every row (0 for groups without one); keys
+    compare NULL-safely, so NULL is a group of its own."""
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_key{i}"))
+        cond = c if cond is None else cond & c
     joined = df.join(effect, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], F.coalesce(effect[name], F.lit(0.0)).alias(name))
+    return joined.select(*df.columns, F.coalesce(F.col(name), F.lit(0.0)).alias(name))
 
 
 def price_model(sales: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
