@@ -8,6 +8,7 @@ Writes go to new folders and become visible only when complete (see
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -27,6 +28,8 @@ from propsales.sources.tables import load, table_path
 
 BACKUP_DAY = dt.date(2026, 11, 1)
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RefreshResult:
@@ -69,6 +72,8 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loa
                                       f"snapshot {snapshot}", snapshot, table)
     finally:
         rec.unpersist()
+    log.info("snapshot %s published as version %s: %s payloads added, %s removed, %s rows",
+             snapshot, version, stats["n_added"], stats["n_removed"], stats["n_rows"])
     return RefreshResult(version, stats["n_added"], stats["n_removed"], stats["n_rows"])
 
 
