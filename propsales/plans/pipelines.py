@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsales.operators import reconcile as R
-from propsales.plans.changes import LOADED_AT, SNAPSHOT, snapshot_payloads
+from propsales.plans.changes import SNAPSHOT, snapshot_payloads
 from propsales.plans.feedchecks import load_lookup
 from propsales.plans.reports import sample_rows
-from propsales.schema import AREAS, PAYLOAD, PAYLOAD_SCHEMA, SALES, SALES_COLUMNS
+from propsales.schema import PAYLOAD, SALES, SALES_COLUMNS
 from propsales.session import fresh_dir
 from propsales.sinks import csvfiles, store
 from propsales.sources.csvfiles import read_headered_csv, read_sales_csv
@@ -84,7 +84,7 @@ def seed(spark: SparkSession, lookup_lines: DataFrame, lines: DataFrame, root: s
     written before either is published."""
     areas = load_lookup(lookup_lines).select("postcode", "name", "x", "y")
     areas_path = store.version_path(root, "areas", store.next_version(spark, root, "areas"))
-    areas.write.mode("overwrite").parquet(areas_path)
+    areas.write.mode("errorifexists").parquet(areas_path)
     empty = spark.createDataFrame([], SALES)
     feed = payloads_or_fail(parse_lines(lines))
     rec = R.reconcile(empty, feed).persist(StorageLevel.MEMORY_AND_DISK)

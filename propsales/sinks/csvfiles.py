@@ -70,10 +70,10 @@ def with_header(lines: DataFrame, header: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str, header: str | None = None) -> None:
-    """Write one text line per row (a single string column), replacing any
-    earlier output at ``path``."""
+    """Write one text line per row (a single string column) to a new folder
+    ``path``."""
     out = with_header(lines, header) if header is not None else lines
-    out.write.mode("overwrite").option("lineSep", "\n").text(path)
+    out.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -4,7 +4,6 @@ text on small rows built here (all values are made up)."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from propsales.functions.columns import outward_code
 from propsales.plans.feedchecks import load_lookup

@@ -30,8 +30,9 @@ def test_only_needed_columns_are_read(spark, tables_dir):
 
 
 def test_year_bound_prunes_partitions_of_the_clustered_table(spark, tables_dir, scratch):
-    store.write_clustered(load(spark, tables_dir, "sold_homes"), scratch)
-    clustered = spark.read.schema(store.STORED_SALES).parquet(scratch)
+    path = f"{scratch}/clustered"
+    store.write_clustered(load(spark, tables_dir, "sold_homes"), path)
+    clustered = spark.read.schema(store.STORED_SALES).parquet(path)
     plan = _plan(reports.yearly_price_summary(clustered))
     assert "PartitionFilters: [isnotnull(sale_year" in plan and "(sale_year#" in plan
 

@@ -194,3 +194,11 @@ def test_restore_refuses_a_missing_day(spark, tables_dir, scratch):
     store.backup(sales, f"{scratch}/b", dt.date(2026, 11, 1), "sold_homes")
     store.restore(spark, f"{scratch}/b", dt.date(2026, 11, 1), f"{scratch}/s")
     assert as_bag(store.read_current_sales(spark, f"{scratch}/s").collect()) == as_bag(sales.collect())
+
+
+def test_staging_a_second_set_leaves_only_the_second(spark, scratch):
+    first = _feed(spark, ["a1", "b2"]).select(*PAYLOAD)
+    second = _feed(spark, ["c3"]).select(*PAYLOAD)
+    store.stage(first, scratch)
+    assert _keys(store.stage(second, scratch)) == ["c3"]
+    assert _keys(store.read_staged(spark, scratch, second.schema)) == ["c3"]
