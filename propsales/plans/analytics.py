@@ -25,6 +25,23 @@ SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20261101
 
 
+def new_build_premium_by_city_year(sales: DataFrame) -> DataFrame:
+    """Per city and year with priced new-build ('Y') and other ('N') sales:
+    both counts and mean prices and the new-build premium, avg_new /
+    avg_other - 1."""
+    new = F.col("new_build") == "Y"
+    other = F.col("new_build") == "N"
+    out = (sales.where(F.col("city").isNotNull() & F.col("transaction_date").isNotNull()
+                       & F.col("price").isNotNull())
+                .groupBy("city", sale_year().alias("sale_year"))
+                .agg(F.count_if(new).alias("n_new"), F.count_if(other).alias("n_other"),
+                     F.avg(F.when(new, F.col("price"))).alias("avg_new"),
+                     F.avg(F.when(other, F.col("price"))).alias("avg_other")))
+    return (out.where((F.col("n_new") > 0) & (F.col("n_other") > 0))
+               .withColumn("premium", F.when(F.col("avg_other") != 0,
+                                             F.col("avg_new") / F.col("avg_other") - 1)))
+
+
 def monthly_price_stats_by_outcode(sales: DataFrame) -> DataFrame:
     """Sales count and mean price per outward code and month."""
     return (sales.groupBy(outward_code().alias("outward_code"), month_start().alias("month_start"))
@@ -210,6 +227,10 @@ def _sales(spark, tables_dir):
     return load(spark, tables_dir, "sold_homes")
 
 
+def new_build_premium_by_city_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return new_build_premium_by_city_year(_sales(spark, tables_dir))
+
+
 def monthly_price_stats_by_outcode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_price_stats_by_outcode(_sales(spark, tables_dir))
 
@@ -383,3 +404,14 @@ per AS (SELECT {_OC} AS code, count(*) AS n FROM sold_homes GROUP BY 1)
 SELECT pairs.postcode, count(*) AS n_neighbour_codes, CAST(coalesce(sum(per.n), 0) AS BIGINT) AS n_sales
 FROM pairs LEFT JOIN per ON per.code = pairs.neighbour GROUP BY 1
 """
+
+NEW_BUILD_PREMIUM_BY_CITY_YEAR_SQL = f"""
+SELECT * , CASE WHEN avg_other <> 0 THEN avg_new / avg_other - 1 END AS premium FROM (
+  SELECT city, {_YEAR} AS sale_year, count(*) FILTER (WHERE new_build = 'Y') AS n_new,
+         count(*) FILTER (WHERE new_build = 'N') AS n_other,
+         avg(price) FILTER (WHERE new_build = 'Y') AS avg_new,
+         avg(price) FILTER (WHERE new_build = 'N') AS avg_other
+  FROM sold_homes WHERE city IS NOT NULL AND transaction_date IS NOT NULL AND price IS NOT NULL
+  GROUP BY 1, 2)
+WHERE n_new > 0 AND n_other > 0
+"""

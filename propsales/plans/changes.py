@@ -52,6 +52,39 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
                   .select("id", "n_removed", "n_added", change.alias("change")))
 
 
+def snapshot_change_summary(parsed: DataFrame) -> DataFrame:
+    """For every snapshot whose predecessor (number minus one) also has
+    lines: distinct payloads added and removed, and ids newly added,
+    withdrawn or corrected, as ``snapshot_changes`` classifies them.
+
+    Each distinct (snapshot, payload) is tagged once as itself and once as
+    the previous snapshot of the next number; one grouping then tells, per
+    snapshot, which payloads came and went.  No pair of snapshots is joined
+    row by row.
+    """
+    present = parsed.select("snapshot", *PAYLOAD).distinct()
+    snaps = present.select("snapshot").distinct()
+    cur = present.select("snapshot", *PAYLOAD, F.lit(1).alias("_cur"), F.lit(0).alias("_prev"))
+    nxt = present.select((F.col("snapshot") + 1).alias("snapshot"), *PAYLOAD,
+                         F.lit(0).alias("_cur"), F.lit(1).alias("_prev"))
+    pairs = snaps.join(snaps.select((F.col("snapshot") + 1).alias("snapshot")), "snapshot")
+    flags = (cur.unionByName(nxt).join(pairs, "snapshot", "left_semi")
+                .groupBy("snapshot", *PAYLOAD)
+                .agg((F.max("_cur") == 1).alias("_in_new"), (F.max("_prev") == 1).alias("_in_old")))
+    added = F.col("_in_new") & ~F.col("_in_old")
+    removed = F.col("_in_old") & ~F.col("_in_new")
+    per_id = (flags.where(added | removed).groupBy("snapshot", "id")
+                   .agg(F.count_if(added).alias("_a"), F.count_if(removed).alias("_r")))
+    ids = per_id.groupBy("snapshot").agg(
+        F.sum("_a").alias("n_added_payloads"), F.sum("_r").alias("n_removed_payloads"),
+        F.count_if(F.col("_r") == 0).alias("n_new_ids"), F.count_if(F.col("_a") == 0).alias("n_withdrawn_ids"),
+        F.count_if((F.col("_a") > 0) & (F.col("_r") > 0)).alias("n_corrected_ids"))
+    out = pairs.join(ids, "snapshot", "left")
+    counts = ["n_added_payloads", "n_removed_payloads", "n_new_ids", "n_withdrawn_ids", "n_corrected_ids"]
+    return out.select("snapshot", (F.col("snapshot") - 1).alias("previous"),
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 def corrected_fields(old: DataFrame, new: DataFrame) -> DataFrame:
     """For ids with exactly one removed and one added payload, the names of
     the other payload columns whose values differ (NULL-aware), in feed
@@ -151,6 +184,10 @@ def snapshot_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                             snapshot_payloads(feed_rows, NEXT_SNAPSHOT))
 
 
+def snapshot_change_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return snapshot_change_summary(valid_rows(parse_lines(load(spark, tables_dir, "feed_rows"))))
+
+
 def corrected_sale_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed_rows = load(spark, tables_dir, "feed_rows")
     return corrected_fields(snapshot_payloads(feed_rows, SNAPSHOT),
@@ -238,3 +275,29 @@ SELECT ids.id, coalesce(gone.n, 0) AS n_removed, coalesce(came.n, 0) AS n_added,
 FROM ids LEFT JOIN gone ON gone.id IS NOT DISTINCT FROM ids.id
          LEFT JOIN came ON came.id IS NOT DISTINCT FROM ids.id
 """
+
+SNAPSHOT_CHANGE_SUMMARY_SQL = f"""
+WITH {PARSED_LINES_CTE},
+present AS (SELECT DISTINCT snapshot, {_P} FROM parsed),
+snaps AS (SELECT DISTINCT snapshot FROM present),
+pairs AS (SELECT s.snapshot FROM snaps s JOIN snaps p ON p.snapshot = s.snapshot - 1),
+flags AS (
+  SELECT pairs.snapshot, {", ".join("n." + c for c in PAYLOAD)}, true AS in_new,
+         EXISTS (SELECT 1 FROM present b WHERE b.snapshot = pairs.snapshot - 1 AND
+                 {" AND ".join(f"b.{c} IS NOT DISTINCT FROM n.{c}" for c in PAYLOAD)}) AS in_old
+  FROM pairs JOIN present n ON n.snapshot = pairs.snapshot
+  UNION ALL
+  SELECT pairs.snapshot, {", ".join("o." + c for c in PAYLOAD)}, false, true
+  FROM pairs JOIN present o ON o.snapshot = pairs.snapshot - 1
+  WHERE NOT EXISTS (SELECT 1 FROM present b WHERE b.snapshot = pairs.snapshot AND
+                    {" AND ".join(f"b.{c} IS NOT DISTINCT FROM o.{c}" for c in PAYLOAD)})),
+per_id AS (
+  SELECT snapshot, id, count(*) FILTER (WHERE in_new AND NOT in_old) AS a,
+         count(*) FILTER (WHERE in_old AND NOT in_new) AS r
+  FROM flags WHERE in_new <> in_old GROUP BY 1, 2)
+SELECT pairs.snapshot, pairs.snapshot - 1 AS previous,
+       coalesce(sum(a), 0)::BIGINT AS n_added_payloads, coalesce(sum(r), 0)::BIGINT AS n_removed_payloads,
+       count(*) FILTER (WHERE r = 0) AS n_new_ids, count(*) FILTER (WHERE a = 0) AS n_withdrawn_ids,
+       count(*) FILTER (WHERE a > 0 AND r > 0) AS n_corrected_ids
+FROM pairs LEFT JOIN per_id USING (snapshot) GROUP BY 1, 2
+"""

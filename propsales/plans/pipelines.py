@@ -58,7 +58,8 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loa
     (memory and disk) between the counts and the write so the inputs are
     read once; a lost block is simply recomputed.
     """
-    current = store.read_current_sales(spark, root, table)
+    row = store.current(spark, root, table)
+    current = store.read_current_sales(spark, root, table, row)
     feed = payloads_or_fail(parse_lines(lines))
     rec = R.reconcile(current, feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -69,7 +70,7 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loa
         if stats["n_rows"] == 0 and not allow_empty:
             raise InvalidFeed(f"snapshot {snapshot} has no lines; refusing to empty the table")
         version = store.publish_sales(spark, R.synced(rec, loaded_at), root,
-                                      f"snapshot {snapshot}", snapshot, table)
+                                      f"snapshot {snapshot}", snapshot, table, row["version"] + 1)
     finally:
         rec.unpersist()
     log.info("snapshot %s published as version %s: %s payloads added, %s removed, %s rows",
@@ -125,9 +126,9 @@ def export_change_files(added: DataFrame, removed: DataFrame, path: str) -> Data
 
 
 def export_sample(sales: DataFrame, path: str, n: int = 1) -> DataFrame:
-    """Write the ``n`` rows with the least ids as CSV with a header (minimal
-    quoting) and return them read back with the table's types."""
-    csvfiles.write_csv(sample_rows(sales, n).select(*SALES_COLUMNS), path)
+    """Write the ``n`` rows with the least ids as one CSV file with a header
+    (minimal quoting) and return them read back with the table's types."""
+    csvfiles.write_small_csv(sample_rows(sales, n).select(*SALES_COLUMNS), path)
     return read_sales_csv(sales.sparkSession, path)
 
 

@@ -76,6 +76,17 @@ def write_lines(lines: DataFrame, path: str, header: str | None = None) -> None:
     out.write.mode("errorifexists").option("lineSep", "\n").text(path)
 
 
+def write_small_csv(df: DataFrame, path: str) -> None:
+    """One CSV file with a header and minimal quoting, for small results
+    such as a sample: header and rows are ordered into a single task without
+    leaving the JVM."""
+    spark = df.sparkSession
+    header = spark.createDataFrame([(",".join(df.columns),)], "value string").withColumn("_o", F.lit(0))
+    rows = df.select(csv_line(df).alias("value"), F.lit(1).alias("_o"))
+    one = header.unionByName(rows).repartition(1).sortWithinPartitions("_o").select("value")
+    one.write.mode("errorifexists").option("lineSep", "\n").text(path)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header of the column names and minimal quoting."""
     write_lines(df.select(csv_line(df).alias("value")), path, ",".join(df.columns))

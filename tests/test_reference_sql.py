@@ -27,6 +27,9 @@ CASES = {
     "change_counts": (changes.change_counts_job, changes.CHANGE_COUNTS_SQL, False),
     "change_counts_by_month": (changes.change_counts_by_month_job, changes.CHANGE_COUNTS_BY_MONTH_SQL, False),
     "snapshot_changes": (changes.snapshot_changes_job, changes.SNAPSHOT_CHANGES_SQL, False),
+    "snapshot_change_summary": (changes.snapshot_change_summary_job, changes.SNAPSHOT_CHANGE_SUMMARY_SQL, False),
+    "new_build_premium_by_city_year": (analytics.new_build_premium_by_city_year_job,
+                                       analytics.NEW_BUILD_PREMIUM_BY_CITY_YEAR_SQL, False),
     "monthly_price_stats_by_outcode": (analytics.monthly_price_stats_by_outcode_job,
                                        analytics.MONTHLY_PRICE_STATS_BY_OUTCODE_SQL, False),
     "yearly_stats_by_city": (analytics.yearly_stats_by_city_job, analytics.YEARLY_STATS_BY_CITY_SQL, False),
