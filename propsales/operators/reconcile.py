@@ -47,27 +47,31 @@ def reconcile(sales: DataFrame, feed: DataFrame) -> DataFrame:
 
     Columns: the payload, ``in_feed`` and ``in_table`` flags, ``created`` (the
     earliest non-NULL stored stamp of that payload), ``n_lines`` (feed lines
-    carrying it) and, when the feed has line keys, ``first_line``: the least
-    (snapshot, line_no) among them.
+    carrying it) and, when the feed has line keys, ``first_line``: the
+    snapshot and least line number among them.  A feed is one snapshot, so
+    line numbers alone identify its lines.  All aggregates keep fixed-width
+    buffers, so the grouping runs as a hash aggregate.
     """
-    key_type = "struct<snapshot:bigint,line_no:bigint>"
     keyed = all(c in feed.columns for c in LINE_KEY)
-    line_key = (F.struct(*[F.col(c).cast("bigint").alias(c) for c in LINE_KEY]) if keyed
-                else F.lit(None).cast(key_type))
-    null_key = F.lit(None).cast(key_type)
+    no_key = F.lit(None).cast("bigint")
     stored = sales.select(*PAYLOAD, F.col("created"),
                           F.lit(0).alias("_feed"), F.lit(1).alias("_table"),
-                          null_key.alias("_line"))
+                          no_key.alias("_snapshot"), no_key.alias("_line"))
     fed = feed.select(*PAYLOAD, F.lit(None).cast("timestamp_ntz").alias("created"),
                       F.lit(1).alias("_feed"), F.lit(0).alias("_table"),
-                      line_key.alias("_line"))
-    return (stored.unionByName(fed)
-                  .groupBy(*PAYLOAD)
-                  .agg((F.max("_feed") == 1).alias("in_feed"),
-                       (F.max("_table") == 1).alias("in_table"),
-                       F.min("created").alias("created"),
-                       F.sum("_feed").cast("bigint").alias("n_lines"),
-                       F.min("_line").alias("first_line")))
+                      (F.col("snapshot").cast("bigint") if keyed else no_key).alias("_snapshot"),
+                      (F.col("line_no").cast("bigint") if keyed else no_key).alias("_line"))
+    rec = (stored.unionByName(fed)
+                 .groupBy(*PAYLOAD)
+                 .agg((F.max("_feed") == 1).alias("in_feed"),
+                      (F.max("_table") == 1).alias("in_table"),
+                      F.min("created").alias("created"),
+                      F.sum("_feed").cast("bigint").alias("n_lines"),
+                      F.min("_snapshot").alias("_snapshot"),
+                      F.min("_line").alias("_line")))
+    first = F.when(F.col("_line").isNotNull(),
+                   F.struct(F.col("_snapshot").alias("snapshot"), F.col("_line").alias("line_no")))
+    return rec.withColumn("first_line", first).drop("_snapshot", "_line")
 
 
 def synced(rec: DataFrame, loaded_at) -> DataFrame:
