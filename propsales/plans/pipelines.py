@@ -180,9 +180,12 @@ def stage_change_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_change_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = load(spark, tables_dir, "sold_homes").select(*SALES_COLUMNS)
     feed = snapshot_payloads(load(spark, tables_dir, "feed_rows"), SNAPSHOT)
-    rec = R.reconcile(sales, feed)
-    return export_change_files(R.added_from(rec, feed), R.removed_from(rec),
-                               fresh_dir(spark, "changes"))
+    rec = R.reconcile(sales, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = export_change_files(R.added_from(rec, feed), R.removed_from(rec), fresh_dir(spark, "changes"))
+    finally:
+        rec.unpersist()
+    return out
 
 
 def export_feed_form_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,10 +25,11 @@ def repeat_sales_pairs(sales: DataFrame) -> DataFrame:
     """One row per two consecutive sales of a property."""
     kept = sales.where(F.col("transaction_date").isNotNull() & F.col("price").isNotNull()
                        & F.col("postcode").isNotNull() & (F.col("postcode") != ""))
-    daily = (kept.select(*PROPERTY, "transaction_date", "price").distinct()
-                 .groupBy(*PROPERTY, "transaction_date")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.min("price").alias("price"))
-                 .where(F.col("_n") == 1))
+    # One grouping finds each property-day's price; a day whose rows carry
+    # two different prices is ambiguous and dropped.
+    daily = (kept.groupBy(*PROPERTY, "transaction_date")
+                 .agg(F.min("price").alias("price"), F.max("price").alias("_max"))
+                 .where(F.col("price") == F.col("_max")))
     w = Window.partitionBy(*PROPERTY).orderBy("transaction_date")
     paired = (daily.withColumn("second_date", F.lead("transaction_date").over(w))
                    .withColumn("second_price", F.lead("price").over(w))
