@@ -299,7 +299,7 @@ def sample_sales_by_city_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sample_sales_by_city(_sales(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+# Check SQL (DuckDB dialect, over the tables as views of the same names).
 
 _OC = "CASE WHEN contains(postcode, ' ') THEN regexp_extract(postcode, '^[^ ]*?([A-Z0-9]*) ', 1) END"
 _YEAR = "CAST(year(transaction_date) AS INTEGER)"

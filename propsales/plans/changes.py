@@ -199,7 +199,7 @@ def lookup_release_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup_release_diff(load(spark, tables_dir, "outcodes"), release)
 
 
-# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+# Check SQL (DuckDB dialect, over the tables as views of the same names).
 
 _P = ", ".join(PAYLOAD)
 _SAME = " AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in PAYLOAD)

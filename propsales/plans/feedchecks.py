@@ -83,7 +83,7 @@ def load_outcode_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_lookup(load(spark, tables_dir, "outcode_file"))
 
 
-# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+# Check SQL (DuckDB dialect, over the tables as views of the same names).
 
 _Q_FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _PAYLOAD_SQL = ", ".join(

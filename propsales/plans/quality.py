@@ -146,7 +146,7 @@ def price_outliers_by_outcode_job(spark: SparkSession, tables_dir: str) -> DataF
     return price_outliers_by_outcode(_sales(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+# Check SQL (DuckDB dialect, over the tables as views of the same names).
 
 _P = ", ".join(PAYLOAD)
 _OC = "CASE WHEN contains(postcode, ' ') THEN regexp_extract(postcode, '^[^ ]*?([A-Z0-9]*) ', 1) END"

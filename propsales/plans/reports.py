@@ -92,7 +92,7 @@ def yearly_price_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return yearly_price_summary(load(spark, tables_dir, "sold_homes"))
 
 
-# Reference SQL (DuckDB dialect, over the tables as views of the same names)
+# Check SQL (DuckDB dialect, over the tables as views of the same names)
 # that states what each report returns; the test suite compares against it.
 
 OUTWARD_CODE_SQL = "CASE WHEN contains(postcode, ' ') THEN regexp_extract(postcode, '^[^ ]*?([A-Z0-9]*) ', 1) END"

@@ -107,7 +107,7 @@ def repeat_sales_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeat_sales_index(load(spark, tables_dir, "sold_homes"))
 
 
-# Reference SQL (DuckDB dialect, over the tables as views of the same names).
+# Check SQL (DuckDB dialect, over the tables as views of the same names).
 
 REPEAT_SALES_PAIRS_SQL = """
 WITH d AS (

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB results of reference SQL."""
+"""Comparing Spark results with DuckDB results of check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report with a reference SQL statement returns what DuckDB returns
+"""Every report with a check SQL statement returns what DuckDB returns
 for that statement, on the regular test tables and on the odd ones (NULLs,
 repeated rows and repeated keys)."""
 
@@ -9,7 +9,7 @@ import pytest
 from propsales.plans import analytics, changes, feedchecks, quality, reports, resales
 from tests.compare import as_bag, duck, normalise, sql_rows
 
-# (report job, reference SQL, whether row order is part of the result)
+# (report job, check SQL, whether row order is part of the result)
 CASES = {
     "monthly_sales_by_prefix": (reports.monthly_sales_by_prefix_job, reports.MONTHLY_SALES_BY_PREFIX_SQL, True),
     "monthly_sales_by_city": (reports.monthly_sales_by_city_job, reports.MONTHLY_SALES_BY_CITY_SQL, True),
@@ -67,7 +67,7 @@ CASES = {
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_check_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     job, sql, ordered = CASES[name]
     got = job(spark, folder).collect()
@@ -78,7 +78,7 @@ def test_matches_reference_sql(spark, request, which, name):
         assert as_bag(got) == as_bag(want)
 
 
-def test_feed_line_errors_match_reference_sql(spark, tables_dir):
+def test_feed_line_errors_match_check_sql(spark, tables_dir):
     got = feedchecks.feed_line_errors_job(spark, tables_dir).select("snapshot", "line_no", "line").collect()
     want = sql_rows(duck(tables_dir), feedchecks.FEED_LINE_ERRORS_SQL)
     assert as_bag(got) == as_bag(want)
