@@ -24,7 +24,6 @@ N_FIELDS = len(PAYLOAD)
 # quotes or commas.  Possessive quantifiers keep the match linear and free of
 # deep backtracking on long fields.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-WELL_QUOTED = "^" + _FIELD + "(?:," + _FIELD + ")*+$"
 # Every field is preceded by one comma once a comma is put before the line,
 # so each match is non-empty and fields line up one to one.
 _SPLIT = ",(" + _FIELD + ")"
@@ -38,7 +37,7 @@ def split_fields(clean: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), clean), F.lit(_SPLIT), 1)
 
 
-def decode_field(f: Column) -> Column:
+def decodefield(f: Column) -> Column:
     """Bare empty field -> NULL; quoted field -> its content with doubled
     quotes made single; other unquoted text as it is."""
     inner = F.substring(f, F.lit(2), F.length(f) - 2)
@@ -60,23 +59,28 @@ def parse_int(text: Column) -> Column:
 
 def with_fields(df: DataFrame, line_col: str = "line", drop_cr: bool = True) -> DataFrame:
     """Add ``_clean`` (carriage returns removed unless ``drop_cr`` is False),
-    ``_well_quoted`` and ``_fields`` (decoded field texts, NULL for bare empty
-    fields)."""
+    ``_raw`` (the still quoted fields), ``_well_quoted`` and ``_n`` (the
+    number of fields).  ``field(i)`` decodes one of them."""
     clean = strip_cr(line_col) if drop_cr else F.col(line_col)
-    return (df.withColumn("_clean", clean)
-              .withColumn("_well_quoted", F.col("_clean").rlike(WELL_QUOTED))
-              .withColumn("_fields", F.transform(split_fields(F.col("_clean")), decode_field)))
+    staged = df.withColumn("_clean", clean).withColumn("_raw", split_fields(F.col("_clean")))
+    # The split fields joined back with commas give the line exactly when its
+    # quoting is well formed; otherwise the matcher skipped characters.
+    return staged.select(*df.columns, "_clean", "_raw",
+                         (F.array_join("_raw", ",") == F.col("_clean")).alias("_well_quoted"),
+                         F.size("_raw").alias("_n"))
 
 
-def _field(i: int) -> Column:
-    return F.try_element_at(F.col("_fields"), F.lit(i + 1))
+def field(i: int) -> Column:
+    """The decoded text of field ``i`` (0-based); NULL when missing."""
+    return decodefield(F.try_element_at(F.col("_raw"), F.lit(i + 1)))
+
 
 
 def typed_payload() -> list[Column]:
-    """Typed payload columns taken from ``_fields``."""
+    """Typed payload columns decoded from ``_raw``."""
     out = []
     for i, name in enumerate(PAYLOAD):
-        raw = _field(i)
+        raw = field(i)
         if name == "price":
             out.append(parse_int(raw).alias(name))
         elif name == "transaction_date":
@@ -94,9 +98,9 @@ def rejection_reason() -> Column:
     """
     clean = F.col("_clean")
     n_quotes = F.length(clean) - F.length(F.replace(clean, F.lit('"'), F.lit("")))
-    n = F.size(F.col("_fields"))
-    price = _field(PAYLOAD.index("price"))
-    date = _field(PAYLOAD.index("transaction_date"))
+    n = F.col("_n")
+    price = field(PAYLOAD.index("price"))
+    date = field(PAYLOAD.index("transaction_date"))
     reason = (F.when(clean == "", F.lit("blank line"))
               .when(~F.col("_well_quoted") & (n_quotes % 2 == 1), F.lit("unclosed quote"))
               .when(~F.col("_well_quoted"), F.lit("malformed quoting"))
@@ -107,6 +111,6 @@ def rejection_reason() -> Column:
               .when(date.isNotNull() & parse_date(date).isNull(),
                     F.lit("transaction_date is not a yyyy-mm-dd calendar date")))
     for name in CODE_COLUMNS:
-        v = _field(PAYLOAD.index(name))
+        v = field(PAYLOAD.index(name))
         reason = reason.when(F.length(v) > 1, F.lit(f"{name} is longer than one character"))
     return reason

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propsales.functions.feedline import parse_date, parse_int, with_fields
+from propsales.functions.feedline import field, parse_date, parse_int, with_fields
 from propsales.operators.relational import sized_broadcast
 from propsales.schema import SALES
 from propsales.sources.feed import parse_lines, payloads_or_fail
@@ -50,7 +50,7 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     f = with_fields(lines_without_headers(spark, path), drop_cr=False)
     cols = []
     for i, field in enumerate(SALES.fields):
-        v = F.try_element_at(F.col("_fields"), F.lit(i + 1))
+        v = field(i)
         if field.name == "created":
             v = F.to_timestamp_ntz(v, F.lit(TIMESTAMP_TEXT))
         elif field.name == "price":
