@@ -3,8 +3,8 @@
 log(price) = mean + year effect + property-kind effect (type, new build,
 tenure) + outward-code effect + city effect.  Each effect is the mean
 residual of its group shrunk towards zero (``SHRINK`` pseudo-rows), fitted
-in sequence.  The year effect for the predicted year continues the trend of
-the last two training years.  Every step is a grouping over the training
+in sequence.  The year effect for the predicted year continues a straight
+line fitted through the last six training years' effects.  Every step is a grouping over the training
 rows joined back on a small effect table; only a handful of scalars reach
 the driver.
 """
@@ -20,6 +20,7 @@ from propsales.functions.columns import outward_code, sale_year
 from propsales.sources.tables import load
 
 SHRINK = 5.0
+TREND_YEARS = 6
 KIND = ["type", "new_build", "estate_type"]
 CUTOFF = dt.date(2026, 1, 1)
 
@@ -41,6 +42,19 @@ def _join_effect(df: DataFrame, effect: DataFrame, keys: list[str], name: str) -
     return joined.select(*df.columns, F.coalesce(F.col(name), F.lit(0.0)).alias(name))
 
 
+def _extrapolate(years: dict[int, float], target: int, window: int = TREND_YEARS) -> float:
+    """The year effect for ``target`` from a least-squares line through the
+    last ``window`` training years' effects."""
+    recent = sorted(years)[-window:]
+    if len(recent) < 2:
+        return years[recent[-1]]
+    xs = [float(y) for y in recent]
+    ys = [years[y] for y in recent]
+    mx, my = sum(xs) / len(xs), sum(ys) / len(ys)
+    slope = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sum((x - mx) ** 2 for x in xs)
+    return my + slope * (target - mx)
+
+
 def price_model(sales: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     """Predict prices of sales dated in ``cutoff``'s year from earlier sales."""
     base = (sales.where(F.col("transaction_date").isNotNull() & (F.col("price") > 0))
@@ -54,9 +68,7 @@ def price_model(sales: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
     if not years:
         return test.select("id", "transaction_date", "price",
                            F.lit(None).cast("double").alias("predicted_price"))
-    last = max(years)
-    trend = years[last] - years[last - 1] if last - 1 in years else 0.0
-    target_t = years[last] + trend * (cutoff.year - last)
+    target_t = _extrapolate(years, cutoff.year)
     year_map = F.create_map(*[x for y, t in years.items() for x in (F.lit(y), F.lit(t))])
 
     z = train.withColumn("_r", F.col("_y") - year_map[F.col("_yr")])
