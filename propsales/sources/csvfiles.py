@@ -49,13 +49,13 @@ def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     ``created`` with microseconds."""
     f = with_fields(lines_without_headers(spark, path), drop_cr=False)
     cols = []
-    for i, field in enumerate(SALES.fields):
+    for i, name in enumerate(SALES.fieldNames()):
         v = field(i)
-        if field.name == "created":
+        if name == "created":
             v = F.to_timestamp_ntz(v, F.lit(TIMESTAMP_TEXT))
-        elif field.name == "price":
+        elif name == "price":
             v = parse_int(v)
-        elif field.name == "transaction_date":
+        elif name == "transaction_date":
             v = parse_date(v)
-        cols.append(v.alias(field.name))
+        cols.append(v.alias(name))
     return f.select(*cols)
