@@ -70,7 +70,7 @@ def in_areas(sales: DataFrame, codes: DataFrame, code_col: str = "postcode") ->
     """Sales whose outward code is one of ``codes`` (a left semi join, so a
     code listed twice does not multiply sales)."""
     keys = codes.select(F.col(code_col).alias("_code")).where(F.col("_code").isNotNull()).distinct()
-    keyed = sales.withColumn("_outward", outward_code("postcode")).where(F.col("_outward").isNotNull())
+    keyed = sales.withColumn("_outward", outward_code("postcode"))
     return (keyed.join(sized_broadcast(keys), F.col("_outward") == F.col("_code"), "left_semi")
                  .drop("_outward"))
 

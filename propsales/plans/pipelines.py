@@ -59,7 +59,11 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loa
     read once; a lost block is simply recomputed.
     """
     row = store.current(spark, root, table)
-    current = store.read_current_sales(spark, root, table, row)
+    if row is None:
+        # Nothing published yet: the first snapshot builds the table from empty.
+        current, version = spark.createDataFrame([], SALES), 1
+    else:
+        current, version = store.read_current_sales(spark, root, table, row), row["version"] + 1
     feed = payloads_or_fail(parse_lines(lines))
     rec = R.reconcile(current, feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -70,7 +74,7 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loa
         if stats["n_rows"] == 0 and not allow_empty:
             raise InvalidFeed(f"snapshot {snapshot} has no lines; refusing to empty the table")
         version = store.publish_sales(spark, R.synced(rec, loaded_at), root,
-                                      f"snapshot {snapshot}", snapshot, table, row["version"] + 1)
+                                      f"snapshot {snapshot}", snapshot, table, version)
     finally:
         rec.unpersist()
     log.info("snapshot %s published as version %s: %s payloads added, %s removed, %s rows",

@@ -202,3 +202,11 @@ def test_staging_a_second_set_leaves_only_the_second(spark, scratch):
     store.stage(first, scratch)
     assert _keys(store.stage(second, scratch)) == ["c3"]
     assert _keys(store.read_staged(spark, scratch, second.schema)) == ["c3"]
+
+
+def test_first_refresh_of_an_empty_store_builds_the_table(spark, tables_dir, scratch):
+    lines = snapshot_lines(load(spark, tables_dir, "feed_rows"), 1005)
+    result = pipelines.refresh(spark, lines, scratch, 1005, LOADED)
+    got = store.read_current_sales(spark, scratch)
+    assert result.version == 1 and result.n_removed == 0 and result.n_added == got.count()
+    assert got.where(F.col("created") != F.lit(LOADED).cast("timestamp_ntz")).count() == 0
