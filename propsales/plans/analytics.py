@@ -81,6 +81,16 @@ def median_price_by_city_year(sales: DataFrame) -> DataFrame:
                       F.percentile(F.col("price"), F.lit(0.5)).cast("double").alias("median_price")))
 
 
+def monthly_median_price_by_county(sales: DataFrame) -> DataFrame:
+    """Exact median price per county and month: the series a price
+    dashboard draws.  NULL county and undated sales form groups of their
+    own."""
+    return (sales.where(F.col("price").isNotNull())
+                 .groupBy("county", month_start().alias("month_start"))
+                 .agg(F.count("price").alias("n_priced"),
+                      F.percentile(F.col("price"), F.lit(0.5)).cast("double").alias("median_price")))
+
+
 def top_outcodes_by_year(sales: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` outward codes with most sales per year; ties by code."""
     code = outward_code()
@@ -251,6 +261,10 @@ def median_price_by_city_year_job(spark: SparkSession, tables_dir: str) -> DataF
     return median_price_by_city_year(_sales(spark, tables_dir))
 
 
+def monthly_median_price_by_county_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_median_price_by_county(_sales(spark, tables_dir))
+
+
 def top_outcodes_by_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_outcodes_by_year(_sales(spark, tables_dir))
 
@@ -415,3 +429,9 @@ SELECT * , CASE WHEN avg_other <> 0 THEN avg_new / avg_other - 1 END AS premium
   GROUP BY 1, 2)
 WHERE n_new > 0 AND n_other > 0
 """
+
+MONTHLY_MEDIAN_PRICE_BY_COUNTY_SQL = f"""
+SELECT county, {_MONTH} AS month_start, count(price) AS n_priced,
+       CAST(quantile_cont(price, 0.5) AS DOUBLE) AS median_price
+FROM sold_homes WHERE price IS NOT NULL GROUP BY 1, 2
+"""

@@ -37,6 +37,8 @@ CASES = {
     "property_mix_by_year": (analytics.property_mix_by_year_job, analytics.PROPERTY_MIX_BY_YEAR_SQL, False),
     "median_price_by_city_year": (analytics.median_price_by_city_year_job,
                                   analytics.MEDIAN_PRICE_BY_CITY_YEAR_SQL, False),
+    "monthly_median_price_by_county": (analytics.monthly_median_price_by_county_job,
+                                       analytics.MONTHLY_MEDIAN_PRICE_BY_COUNTY_SQL, False),
     "top_outcodes_by_year": (analytics.top_outcodes_by_year_job, analytics.TOP_OUTCODES_BY_YEAR_SQL, False),
     "sales_within_km_of_point": (analytics.sales_within_km_of_point_job,
                                  analytics.SALES_WITHIN_KM_OF_POINT_SQL, False),
