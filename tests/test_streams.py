@@ -90,3 +90,34 @@ def test_sync_properties(spark, table, feed):
     # Payloads already stored keep their stamp.
     kept = {(r.id, r.price) for r in out.collect() if r.created == stamp}
     assert kept == {(i, p) for i, p in feed} & {(i, p) for i, p in table}
+
+
+def test_notice_summary_is_independent_of_batches(spark, tables_dir, scratch):
+    import pyarrow as pa
+
+    from propsales.schema import MANIFEST
+    from propsales.sources.tables import load
+    from propsales.streaming.feed import notice_summary, notice_summary_stream
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    notices = load(spark, tables_dir, "snapshot_manifest").collect()
+
+    def run():
+        q = notice_summary_stream(parquet_stream(spark, inbox, MANIFEST, files_per_batch=2),
+                                  f"{scratch}/sink", f"{scratch}/ck")
+        q.awaitTermination()
+
+    for i, n in enumerate(notices):
+        table = pa.table({"seq": pa.array([n.seq], pa.int64()), "path": pa.array([n.path]),
+                          "loaded_at": pa.array([n.loaded_at], pa.timestamp("us"))})
+        pq.write_table(table, os.path.join(inbox, f"n{i:02d}.parquet"))
+        if i in (3, 7):
+            run()
+    run()
+    got = {r.seq: r for r in notice_summary(spark, f"{scratch}/sink").collect()}
+    for seq in {n.seq for n in notices}:
+        mine = [n for n in notices if n.seq == seq]
+        first = min(n.loaded_at for n in mine)
+        assert got[seq].n_notices == len(mine)
+        assert (got[seq].first_loaded_at, got[seq].last_loaded_at) == (first, max(n.loaded_at for n in mine))
+        assert got[seq].path in {n.path for n in mine if n.loaded_at == first}
