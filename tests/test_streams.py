@@ -121,3 +121,28 @@ def test_notice_summary_is_independent_of_batches(spark, tables_dir, scratch):
         assert got[seq].n_notices == len(mine)
         assert (got[seq].first_loaded_at, got[seq].last_loaded_at) == (first, max(n.loaded_at for n in mine))
         assert got[seq].path in {n.path for n in mine if n.loaded_at == first}
+
+
+def test_city_counts_survive_split_batches_and_restart(spark, tables_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from propsales.streaming.feed import city_counts, city_counts_stream
+    inbox = os.path.join(scratch, "inbox")
+    files = _land_in_pieces(tables_dir, os.path.join(scratch, "later"), 4)
+    os.makedirs(inbox)
+
+    def run():
+        for q in city_counts_stream(parquet_stream(spark, inbox, FEED_LINES, files_per_batch=1),
+                                    f"{scratch}/sink", f"{scratch}/ck"):
+            q.awaitTermination()
+
+    for i, f in enumerate(files):
+        os.rename(f, os.path.join(inbox, os.path.basename(f)))
+        if i in (1, 3):
+            run()
+    got = city_counts(spark, f"{scratch}/sink")
+    valid = feedchecks.parse_feed_lines_job(spark, tables_dir)
+    want = (valid.groupBy("snapshot", "city")
+                 .agg(F.count(F.lit(1)).alias("n_lines"),
+                      F.count_distinct(F.struct(*PAYLOAD)).alias("n_payloads")))
+    assert as_bag(got.collect()) == as_bag(want.collect())
