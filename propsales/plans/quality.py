@@ -105,7 +105,7 @@ def price_outliers_by_outcode(sales: DataFrame, min_prices: int = MIN_GROUP_PRIC
     flagged = joined.where((F.col("price") > F.col("group_median") * factor)
                            | (F.col("price") < F.col("group_median") / factor))
     return flagged.select("id", "outward_code", "sale_year", "price", "group_median",
-                          (F.col("price") / F.col("group_median")).alias("ratio"))
+                          F.try_divide(F.col("price").cast("double"), F.col("group_median")).alias("ratio"))
 
 
 # Jobs over a folder of stored tables.

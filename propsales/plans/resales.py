@@ -43,7 +43,7 @@ def pair_statistics(pairs: DataFrame) -> DataFrame:
     second year) the number of pairs and the sum of log price ratios.  At
     most one row per pair of years, whatever the table size."""
     y1, y2 = F.year("first_date"), F.year("second_date")
-    ratio = F.ln(F.col("second_price").cast("double") / F.col("first_price").cast("double"))
+    ratio = F.ln(F.try_divide(F.col("second_price").cast("double"), F.col("first_price").cast("double")))
     return (pairs.select(y1.alias("y1"), y2.alias("y2"), ratio.alias("d"))
                  .where((F.col("y1") != F.col("y2")) & F.col("d").isNotNull())
                  .groupBy("y1", "y2").agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("s")))

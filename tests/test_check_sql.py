@@ -84,3 +84,18 @@ def test_feed_line_errors_match_check_sql(spark, tables_dir):
     got = feedchecks.feed_line_errors_job(spark, tables_dir).select("snapshot", "line_no", "line").collect()
     want = sql_rows(duck(tables_dir), feedchecks.FEED_LINE_ERRORS_SQL)
     assert as_bag(got) == as_bag(want)
+
+
+def test_results_do_not_depend_on_ansi_mode_or_time_zone(spark, tables_dir):
+    names = ["sync_snapshot", "append_loaded_rows", "parse_feed_lines", "registration_lag_by_month",
+             "monthly_sales_by_city"]
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone")}
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        for name in names:
+            job, sql, _ = CASES[name]
+            assert as_bag(job(spark, tables_dir).collect()) == as_bag(sql_rows(duck(tables_dir), sql))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
