@@ -34,14 +34,20 @@ def read_landed(spark: SparkSession, path: str, snapshot: int) -> DataFrame:
                        F.col("value").alias("line"))
 
 
+# Inputs read in at most this many partitions (one small file, say) are
+# spread over all cores before parsing, which is CPU-bound.
+FEW_PARTITIONS = 16
+
+
 def spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over every core when the scan yields fewer partitions
-    than the cluster has cores (one small file, say); parsing is CPU-bound.
-    Large inputs already arrive in many partitions and are left alone."""
+    """Lines spread over every core when the scan yields only a handful of
+    partitions.  Anything larger already arrives in many partitions and is
+    left alone, so no big input is shuffled just to be parsed."""
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
+    n = lines.rdd.getNumPartitions()
+    if n <= FEW_PARTITIONS and n < cores:
         return lines.repartition(cores)
     return lines
 
