@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsales.functions.feedline import field, parse_date, parse_int, with_fields
-from propsales.operators.relational import sized_broadcast
+from propsales.operators.relational import BROADCAST_ROW_LIMIT
 from propsales.schema import SALES
 from propsales.sources.feed import parse_lines, payloads_or_fail
 
@@ -24,16 +24,19 @@ def lines_without_headers(spark: SparkSession, path: str) -> DataFrame:
 
     A file's first line is the earliest row read from the split that starts
     at byte 0 of that file; the per-file minimum is one small aggregate, so
-    files of any number and size are read in parallel.
+    files of any number and size are read in parallel.  That aggregate has
+    one row per file, and the file listing bounds it before it is broadcast.
     """
-    text = (spark.read.option("lineSep", "\n").text(path)
-                 .select(F.col("value").alias("line"),
+    raw = spark.read.option("lineSep", "\n").text(path)
+    n_files = len(raw.inputFiles())
+    text = (raw.select(F.col("value").alias("line"),
                          F.col("_metadata.file_path").alias("_file"),
                          F.col("_metadata.file_block_start").alias("_start"))
                  .withColumn("_row", F.monotonically_increasing_id()))
     firsts = (text.where(F.col("_start") == 0).groupBy("_file")
                   .agg(F.min("_row").alias("_row")).select("_row"))
-    body = text.join(sized_broadcast(firsts), "_row", "left_anti")
+    small = n_files <= BROADCAST_ROW_LIMIT
+    body = text.join(F.broadcast(firsts) if small else firsts, "_row", "left_anti")
     return body.select(F.col("_row").alias("line_no"), "line")
 
 
