@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, TimestampNTZType
+from pyspark.sql.types import TimestampNTZType
 
 from propsales.schema import PAYLOAD
 
@@ -27,8 +27,6 @@ def value_text(df: DataFrame, name: str) -> Column:
     c = F.col(name)
     if isinstance(dtype, TimestampNTZType):
         return F.date_format(c, TIMESTAMP_TEXT)
-    if isinstance(dtype, (DateType, IntegerType)):
-        return c.cast("string")
     return c.cast("string")
 
 
