@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propsales.llm import batches, decontaminate, language, pieces, private, quality, tokencount, urls
+from propsales.llm import (batches, decontaminate, jaccard, language, neighbours, pieces, private, quality,
+                           tokencount, urls)
 
 TOKEN_LIMIT = 1024  # of a training context
 QUALITY_LIMIT = 0.7
@@ -81,3 +82,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context."""
     return tokencount.counted(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), TOKEN_LIMIT)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return jaccard.groups(table(spark, tables_dir, "documents"), n=4, similar=0.85)

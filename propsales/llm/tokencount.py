@@ -150,7 +150,7 @@ class Counter(dict):
     """Token counts of words; a word that is new runs through the counting
     transducer.  Words and states are forgotten beyond a bound each."""
 
-    WORDS, STATES = 200_000, 300_000
+    WORDS, STATES = 1_200_000, 600_000
     ZERO = 1 << 10  # keeps the tokens that a move adds positive inside a packed number
     PLACE = struct.Struct("<BIh")
 
