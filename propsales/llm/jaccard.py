@@ -33,11 +33,13 @@ from propsales.session import shared_root
 
 COMMON = 48  # sets under one n-gram that are still compared as pairs
 BLOCK, BLOCK_SETS = 400_000, 1000  # n-grams and sets in a block of the others
+SIEVE = 1 << 20
 SLOTS = 22  # bits of an n-gram's hash by which it is counted
-RANGES = 8
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+RANGES = 64
+SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
+BYTE_VALUES[65:91] = BYTE_VALUES[97:123]  # A-Z count as a-z
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -47,24 +49,34 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def ngrams(texts: list[str | None], n: int) -> list[np.ndarray]:
     """The sorted distinct n-gram hashes of each text."""
-    words = [(t or "").encode().translate(LOWER).split() for t in texts]
-    counts = np.fromiter(map(len, words), np.int64, len(words))
-    flat = [w for own in words for w in own]
-    sizes = np.fromiter(map(len, flat), np.int64, len(flat))
-    data = BYTE_VALUES[np.frombuffer(b"".join(flat), np.uint8)]
-    starts = np.cumsum(sizes) - sizes
-    place = (np.arange(len(data)) - np.repeat(starts, sizes)).astype(np.uint64)
-    hashes = np.add.reduceat(mixed(data + place * ODD[0]), starts) if len(flat) else data
-    rows, at = [], 0
-    for count in counts.tolist():
-        own = hashes[at:at + count]
-        at += count
-        width = min(n, count)
-        gram = np.full(count - width + 1 if count else 0, width, np.uint64)
-        for k in range(width):
-            gram = mixed(gram * ODD[0] + own[k:len(own) - width + 1 + k])
-        gram.sort()
-        rows.append(gram[np.r_[True, gram[1:] != gram[:-1]]] if count else gram)
+    encoded = [(t or "").encode() for t in texts]
+    data = np.frombuffer(b" ".join([*encoded, b""]), np.uint8)
+    ends = np.cumsum(np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1)
+    letter = ~SPACE[data]
+    edge = np.flatnonzero(np.diff(np.r_[False, letter]))  # texts end in a space
+    starts, stops = edge[::2], edge[1::2]
+    if not len(starts):
+        return [np.zeros(0, np.uint64)] * len(texts)
+    # A word's hash: the sum of a value for each byte times one for its place.
+    size = stops - starts
+    word_ends = np.cumsum(size)
+    place = np.arange(word_ends[-1]) - np.repeat(word_ends - size, size)
+    by_place = mixed(np.arange(1, size.max() + 1, dtype=np.uint64) * ODD[0]) | np.uint64(1)
+    word = mixed(np.add.reduceat(BYTE_VALUES[data[letter]] * by_place[place], word_ends - size))
+    first = np.searchsorted(starts, np.r_[0, ends])  # of each text's words
+    gram = np.full(len(word), n, np.uint64)
+    for k in range(n):
+        gram = mixed(gram[:len(word) - k] * ODD[0] + word[k:]) if k < len(word) else gram[:0]
+    rows = []
+    for at, end in zip(first[:-1].tolist(), first[1:].tolist()):
+        if end - at >= n:
+            own = np.sort(gram[at:end - n + 1])
+            rows.append(own[np.r_[True, own[1:] != own[:-1]]])
+        else:  # all words as one
+            own = np.full(min(1, end - at), end - at, np.uint64)
+            for k in range(at, end):
+                own = mixed(own * ODD[0] + word[k])
+            rows.append(own)
     return rows
 
 
@@ -99,7 +111,7 @@ def _need(similar: float, a: Column, b: Column) -> Column:
 def links(docs: DataFrame, key: str, text: str, n: int, similar: float, ways: DataFrame) -> DataFrame:
     """Links between different sets: ``a`` and ``b``, enough of them to connect
     what is connected."""
-    entries = ways.select("rep", "size", "ranges", F.posexplode("prefix").alias("at", "gram"))
+    entries = ways.select("rep", "size", F.posexplode("prefix").alias("at", "gram"))
     seen = (entries.groupBy("gram").agg(F.count("*").alias("sets"), F.sum("size").alias("total"))
                    .where("sets > 1"))
     shared = entries.join(seen, "gram").checkpoint()
@@ -108,21 +120,31 @@ def links(docs: DataFrame, key: str, text: str, n: int, similar: float, ways: Da
     one, two = few.alias("one"), few.alias("two")
     need = _need(similar, F.col("one.size"), F.col("two.size"))
     left = F.least(F.col("one.size") - F.col("one.at"), F.col("two.size") - F.col("two.at"))
-    apart = sum((F.abs(F.get("one.ranges", F.lit(i)) - F.get("two.ranges", F.lit(i))) for i in range(RANGES)),
-                F.lit(0))
     pairs = (one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.rep") < F.col("two.rep")))
                 .where(F.least("one.size", "two.size") >= need)  # length
                 .where(F.least("one.at", "two.at") + left >= need)  # position
-                .where(F.col("one.size") + F.col("two.size") - apart >= 2 * need)  # the rest
-                .select(F.col("one.rep").alias("a"), F.col("two.rep").alias("b")).distinct().checkpoint())
+                .select(F.col("one.rep").alias("a"), F.col("two.rep").alias("b")).distinct())
+    # The rest: n-grams that two sets don't share show in how many fall in each range.
+    spread = lambda c: ways.select(F.col("rep").alias(c), F.col("size").alias(f"size_{c}"),
+                                   F.col("ranges").alias(f"ranges_{c}"))
+    apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y).cast("int")), F.lit(0),
+                        lambda total, x: total + x)
+    pairs = (pairs.join(spread("a"), "a").join(spread("b"), "b")
+                  .where(F.col("size_a") + F.col("size_b") - apart
+                         >= 2 * _need(similar, F.col("size_a"), F.col("size_b")))
+                  .select("a", "b").checkpoint())
 
     many = shared.where(F.col("sets") > COMMON)
     wanted = (pairs.select(F.explode(F.array("a", "b")).alias("rep"))
                    .unionByName(many.select("rep")).distinct())
+    # Most texts are left out before the shuffle, by a table of at most SIEVE rows.
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SIEVE))
+    sieve = F.broadcast(wanted.select(slot("rep").alias("_slot")).distinct())
     grams = text_function(lambda: lambda part: pa.array(
         [g.view(np.int64) for g in ngrams(part.to_pylist(), n)], pa.list_(pa.int64())), "array<bigint>")
-    sets = (docs.join(wanted, docs[key] == wanted["rep"], "left_semi")
-                .select(F.col(key).alias("rep"), grams(text).alias("set")).dropDuplicates(["rep"]).checkpoint())
+    sets = (docs.select(F.col(key).alias("rep"), F.col(text).alias("_text"))
+                .join(sieve, slot("rep") == F.col("_slot"), "left_semi").join(wanted, "rep", "left_semi")
+                .select("rep", grams("_text").alias("set")).checkpoint())
 
     first, second = (sets.select(F.col("rep").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
@@ -187,20 +209,20 @@ def groups(docs: DataFrame, n: int = 5, similar: float = 0.8, key: str = "doc_id
             sizes.append(len(gram))
             marks.append(blake2b(gram.tobytes(), digest_size=16).digest() if len(gram) else None)
             prefixes.append(gram[np.argsort(often, kind="stable")[:prefix]].view(np.int64))
-            ranges.append(np.bincount((gram & np.uint64(RANGES - 1)).astype(int), minlength=RANGES).astype(np.int32))
+            spread = np.bincount((gram & np.uint64(RANGES - 1)).astype(int), minlength=RANGES)
+            ranges.append(np.minimum(spread, 32767).astype(np.int16))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int32()), pa.array(marks, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
-             pa.array(ranges, pa.list_(pa.int32()))], ["size", "mark", "prefix", "ranges"])
+             pa.array(ranges, pa.list_(pa.int16()))], ["size", "mark", "prefix", "ranges"])
 
     found = text_function(lambda: describe,
-                          "struct<size int, mark binary, prefix array<bigint>, ranges array<int>>")
+                          "struct<size int, mark binary, prefix array<bigint>, ranges array<smallint>>")
     rows = docs.select(F.col(key).alias("key"), found(text).alias("_f")).select("key", "_f.*").checkpoint()
     ways = (rows.where("mark is not null").groupBy("mark")
                 .agg(F.min("key").alias("rep"), F.min_by(F.struct("size", "prefix", "ranges"), "key").alias("_f"))
-                .select("mark", "rep", "_f.*"))
+                .select("mark", "rep", "_f.*").checkpoint())
     joined = components(links(docs, key, text, n, similar, ways))
-    reps = (rows.where("mark is not null").groupBy("mark").agg(F.min("key").alias("rep"))
-                .join(joined, F.col("rep") == F.col("node"), "left")
+    reps = (ways.select("mark", "rep").join(joined, F.col("rep") == F.col("node"), "left")
                 .select("mark", F.coalesce("component", "rep").alias("component_id")))
     return (rows.join(reps, "mark", "left")
                 .select(F.col("key").alias(key), F.col("size").cast("bigint").alias("n_shingles"),
