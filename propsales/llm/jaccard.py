@@ -8,8 +8,10 @@ position, and by how the rest of the n-grams spreads over ranges of hashes.
 
 Equal sets are joined into one before that.  An n-gram in the prefixes of more
 than ``COMMON`` sets would give too many pairs, so its sets are laid out in
-blocks, each two blocks meet in one task, and a matrix product compares all of
-them there; only a link to the smallest connected document leaves the task.
+blocks, each two blocks meet in one task, and only a link to the smallest
+connected document leaves the task.  The exact comparison works alike: what
+candidate pairs connect meets in blocks, and a matrix product counts what each
+two sets share.
 
 Words are what lies between ASCII white space, A-Z in lower case.  A text with
 fewer than ``n`` words is one n-gram; one without words has none and is linked
@@ -32,7 +34,7 @@ from propsales.llm.graph import components
 from propsales.session import shared_root
 
 COMMON = 48  # sets under one n-gram that are still compared as pairs
-BLOCK, BLOCK_SETS = 400_000, 1000  # n-grams and sets in a block of the others
+BLOCK, BLOCK_SETS = 2_000_000, 1000  # n-grams and sets in a block of the others
 SIEVE = 1 << 20
 SLOTS = 22  # bits of an n-gram's hash by which it is counted
 RANGES = 64
@@ -80,6 +82,11 @@ def ngrams(texts: list[str | None], n: int) -> list[np.ndarray]:
     return rows
 
 
+def set_mark(gram: np.ndarray) -> bytes | None:
+    """A digest that only equal sets have in common; None for an empty one."""
+    return blake2b(gram.tobytes(), digest_size=16).digest() if len(gram) else None
+
+
 def common_slots(docs: DataFrame, text: str, n: int) -> np.ndarray:
     """Counts by hash slot, over all documents, of slots that hold more than
     their even share of n-grams; 0 for others.  At most one slot in ``2**20``
@@ -108,9 +115,23 @@ def _need(similar: float, a: Column, b: Column) -> Column:
     return F.ceil((a + b) * (similar / (1 + similar)) - 1e-6)
 
 
-def links(docs: DataFrame, key: str, text: str, n: int, similar: float, ways: DataFrame) -> DataFrame:
-    """Links between different sets: ``a`` and ``b``, enough of them to connect
-    what is connected."""
+def in_blocks(rows: DataFrame, by: str) -> DataFrame:
+    """Lays out the sets under each value of ``by``, so that each two of them
+    meet under one ``cell``, which has a bounded number of sets and n-grams.
+
+    ``rows`` has ``rep``, ``sets`` and ``total``: how many sets the value has,
+    and their n-grams together.
+    """
+    blocks = F.ceil(F.greatest(F.col("total") / BLOCK, F.col("sets") / BLOCK_SETS)).cast("int")
+    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
+    every = rows.withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+    cell = F.struct(by, F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"))
+    return every.withColumn("cell", cell).drop("_own", "_other")
+
+
+def candidates(ways: DataFrame, similar: float, kind: str) -> DataFrame:
+    """Pairs ``a`` and ``b`` of sets that share a prefix n-gram and pass the
+    filters; of those under a common n-gram, enough to connect them."""
     entries = ways.select("rep", "size", F.posexplode("prefix").alias("at", "gram"))
     seen = (entries.groupBy("gram").agg(F.count("*").alias("sets"), F.sum("size").alias("total"))
                    .where("sets > 1"))
@@ -132,37 +153,70 @@ def links(docs: DataFrame, key: str, text: str, n: int, similar: float, ways: Da
     pairs = (pairs.join(spread("a"), "a").join(spread("b"), "b")
                   .where(F.col("size_a") + F.col("size_b") - apart
                          >= 2 * _need(similar, F.col("size_a"), F.col("size_b")))
-                  .select("a", "b").checkpoint())
+                  .select("a", "b"))
+
+    def sift(table: pa.Table) -> pa.Table:
+        a, b = could_link(table["rep"].to_numpy(), table["size"].to_numpy(),
+                          table["ranges"].combine_chunks().flatten().to_numpy().reshape(-1, RANGES), similar)
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    many = in_blocks(shared.where(F.col("sets") > COMMON).select("gram", "rep", "sets", "total"), "gram")
+    common = (many.select("cell", "rep").join(ways.select("rep", "size", "ranges"), "rep")
+                  .groupBy("cell").applyInArrow(sift, f"a {kind}, b {kind}").distinct())
+    return pairs.unionByName(common)
+
+
+def links(docs: DataFrame, key: str, text: str, n: int, similar: float, ways: DataFrame) -> DataFrame:
+    """Links between different sets: ``a`` and ``b``, enough of them to connect
+    what is connected.
+
+    Sets that candidate pairs connect are compared with each other in cells, so
+    every text is read and sent once, not once for each pair.
+    """
+    kind = docs.schema[key].dataType.simpleString()
+    near = components(candidates(ways, similar, kind)).withColumnRenamed("node", "rep")
+    near = near.join(ways.select("rep", "size"), "rep")
+    wide = near.groupBy("component").agg(F.count("*").alias("sets"), F.sum("size").alias("total"))
+    cells = in_blocks(near.join(wide, "component"), "component").select("rep", "cell").checkpoint()
 
-    many = shared.where(F.col("sets") > COMMON)
-    wanted = (pairs.select(F.explode(F.array("a", "b")).alias("rep"))
-                   .unionByName(many.select("rep")).distinct())
     # Most texts are left out before the shuffle, by a table of at most SIEVE rows.
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SIEVE))
-    sieve = F.broadcast(wanted.select(slot("rep").alias("_slot")).distinct())
+    sieve = F.broadcast(cells.select(slot("rep").alias("_slot")).distinct())
     grams = text_function(lambda: lambda part: pa.array(
         [g.view(np.int64) for g in ngrams(part.to_pylist(), n)], pa.list_(pa.int64())), "array<bigint>")
-    sets = (docs.select(F.col(key).alias("rep"), F.col(text).alias("_text"))
-                .join(sieve, slot("rep") == F.col("_slot"), "left_semi").join(wanted, "rep", "left_semi")
-                .select("rep", grams("_text").alias("set")).checkpoint())
-
-    first, second = (sets.select(F.col("rep").alias(c), F.col("set").alias(f"set_{c}")) for c in "ab")
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    proven = (pairs.join(first, "a").join(second, "b")
-                   .where(both >= _need(similar, F.size("set_a"), F.size("set_b"))).select("a", "b"))
-
-    blocks = F.greatest(F.ceil(F.col("total") / BLOCK), F.ceil(F.col("sets") / BLOCK_SETS)).cast("int")
-    own = F.pmod(F.xxhash64("rep"), blocks).cast("int")
-    cells = (many.select("gram", "rep", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-                 .select("gram", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep"))
 
     def compare(table: pa.Table) -> pa.Table:
         a, b = linked(table["rep"].to_numpy(), table["set"].combine_chunks(), similar)
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
-    kind = docs.schema[key].dataType.simpleString()
-    in_blocks = (cells.join(sets, "rep").groupBy("gram", "i", "j").applyInArrow(compare, f"a {kind}, b {kind}"))
-    return proven.unionByName(in_blocks)
+    return (docs.select(F.col(key).alias("rep"), F.col(text).alias("_text"))
+                .join(sieve, slot("rep") == F.col("_slot"), "left_semi").join(cells, "rep")
+                .select("cell", "rep", grams("_text").alias("set"))
+                .groupBy("cell").applyInArrow(compare, f"a {kind}, b {kind}"))
+
+
+def _smallest_linked(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix the first row that links lead to."""
+    np.fill_diagonal(near, True)
+    label, before = np.arange(len(near)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.where(near, label, len(near)).min(axis=1)
+    return label
+
+
+def could_link(ids: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ids whose sets could be similar to another's by their sizes and
+    ranges, each with the smallest id that such links lead to."""
+    order = np.argsort(ids)
+    ids, sizes, ranges = ids[order], sizes[order], ranges[order].astype(np.int32)
+    room = sizes[:, None] + sizes - 2 * np.ceil((sizes[:, None] + sizes) * (similar / (1 + similar)) - 1e-6)
+    for column in ranges.T:
+        room -= np.abs(column[:, None] - column)
+    near = room >= 0
+    label = _smallest_linked(near)
+    paired = near.sum(axis=1) > 1
+    return ids[paired], ids[label[paired]]
 
 
 def linked(ids: np.ndarray, sets: pa.ListArray, similar: float) -> tuple[np.ndarray, np.ndarray]:
@@ -180,12 +234,7 @@ def linked(ids: np.ndarray, sets: pa.ListArray, similar: float) -> tuple[np.ndar
         has = np.zeros((len(ids), 4096), np.float32)
         has[owner[inside], column[inside] - low] = 1
         shared += has @ has.T
-    near = shared >= np.ceil((sizes[:, None] + sizes) * (similar / (1 + similar)) - 1e-6)
-    np.fill_diagonal(near, True)
-    label, before = np.arange(len(ids)), None
-    while before is None or (label != before).any():
-        before = label
-        label = np.where(near, label, len(ids)).min(axis=1)
+    label = _smallest_linked(shared >= np.ceil((sizes[:, None] + sizes) * (similar / (1 + similar)) - 1e-6))
     moved = label != np.arange(len(ids))
     return ids[order][moved], ids[order][label[moved]]
 
@@ -207,7 +256,7 @@ def groups(docs: DataFrame, n: int = 5, similar: float = 0.8, key: str = "doc_id
             often = weight.value[gram >> np.uint64(64 - SLOTS)]
             prefix = len(gram) - math.ceil(similar * len(gram) - 1e-6) + 1
             sizes.append(len(gram))
-            marks.append(blake2b(gram.tobytes(), digest_size=16).digest() if len(gram) else None)
+            marks.append(set_mark(gram))
             prefixes.append(gram[np.argsort(often, kind="stable")[:prefix]].view(np.int64))
             spread = np.bincount((gram & np.uint64(RANGES - 1)).astype(int), minlength=RANGES)
             ranges.append(np.minimum(spread, 32767).astype(np.int16))
@@ -215,15 +264,22 @@ def groups(docs: DataFrame, n: int = 5, similar: float = 0.8, key: str = "doc_id
             [pa.array(sizes, pa.int32()), pa.array(marks, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
              pa.array(ranges, pa.list_(pa.int16()))], ["size", "mark", "prefix", "ranges"])
 
-    found = text_function(lambda: describe,
-                          "struct<size int, mark binary, prefix array<bigint>, ranges array<smallint>>")
-    rows = docs.select(F.col(key).alias("key"), found(text).alias("_f")).select("key", "_f.*").checkpoint()
-    ways = (rows.where("mark is not null").groupBy("mark")
-                .agg(F.min("key").alias("rep"), F.min_by(F.struct("size", "prefix", "ranges"), "key").alias("_f"))
-                .select("mark", "rep", "_f.*").checkpoint())
+    def measure(part: pa.Array) -> pa.Array:
+        found = ngrams(part.to_pylist(), n)
+        return pa.StructArray.from_arrays([pa.array(map(len, found), pa.int32()),
+                                           pa.array(map(set_mark, found), pa.binary())], ["size", "mark"])
+
+    full = text_function(lambda: describe,
+                         "struct<size int, mark binary, prefix array<bigint>, ranges array<smallint>>")
+    ways = (docs.select(F.col(key).alias("key"), full(text).alias("_f")).where("_f.mark is not null")
+                .groupBy("_f.mark").agg(F.min("key").alias("rep"), F.min_by("_f", "key").alias("_f"))
+                .select("rep", "_f.*").checkpoint())
     joined = components(links(docs, key, text, n, similar, ways))
     reps = (ways.select("mark", "rep").join(joined, F.col("rep") == F.col("node"), "left")
                 .select("mark", F.coalesce("component", "rep").alias("component_id")))
+    # A second reading of the texts costs less than keeping the first one's results.
+    brief = text_function(lambda: measure, "struct<size int, mark binary>")
+    rows = docs.select(F.col(key).alias("key"), brief(text).alias("_f")).select("key", "_f.*")
     return (rows.join(reps, "mark", "left")
                 .select(F.col("key").alias(key), F.col("size").cast("bigint").alias("n_shingles"),
                         F.coalesce("component_id", "key").alias("component_id")))
