@@ -34,10 +34,10 @@ from propsales.llm.graph import components
 from propsales.session import shared_root
 
 COMMON = 48  # sets under one n-gram that are still compared as pairs
-BLOCK, BLOCK_SETS = 2_000_000, 1000  # n-grams and sets in a block of the others
+BLOCK, BLOCK_SETS = 1_000_000, 1000  # n-grams and sets in a block of the others
 SIEVE = 1 << 20
 SLOTS = 22  # bits of an n-gram's hash by which it is counted
-RANGES = 64
+IN_RANGE = 16  # n-grams in a range of hashes, at most, on average
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -82,6 +82,23 @@ def ngrams(texts: list[str | None], n: int) -> list[np.ndarray]:
     return rows
 
 
+def spread_of(gram: np.ndarray) -> np.ndarray:
+    """How many n-grams end in each value of some bits; longer sets take more bits."""
+    count = 1 << max(3, math.ceil(math.log2(max(1, len(gram)) / IN_RANGE)))
+    return np.bincount((gram & np.uint64(count - 1)).astype(int), minlength=count).astype(np.int16)
+
+
+def spreads(ranges: pa.ListArray) -> list[np.ndarray]:
+    ends = np.cumsum(ranges.value_lengths().to_numpy())
+    return np.split(ranges.flatten().to_numpy(), ends[:-1])
+
+
+def difference(a: np.ndarray, b: np.ndarray) -> int:
+    """At least so many n-grams are in only one of two sets with these spreads."""
+    count = min(len(a), len(b))
+    return int(np.abs(a.reshape(-1, count).sum(axis=0) - b.reshape(-1, count).sum(axis=0)).sum())
+
+
 def set_mark(gram: np.ndarray) -> bytes | None:
     """A digest that only equal sets have in common; None for an empty one."""
     return blake2b(gram.tobytes(), digest_size=16).digest() if len(gram) else None
@@ -143,21 +160,25 @@ def candidates(ways: DataFrame, similar: float, kind: str) -> DataFrame:
     left = F.least(F.col("one.size") - F.col("one.at"), F.col("two.size") - F.col("two.at"))
     pairs = (one.join(two, (F.col("one.gram") == F.col("two.gram")) & (F.col("one.rep") < F.col("two.rep")))
                 .where(F.least("one.size", "two.size") >= need)  # length
-                .where(F.least("one.at", "two.at") + left >= need)  # position
+                .where(left >= need)  # position: true of the first n-gram that similar sets share
                 .select(F.col("one.rep").alias("a"), F.col("two.rep").alias("b")).distinct())
     # The rest: n-grams that two sets don't share show in how many fall in each range.
     spread = lambda c: ways.select(F.col("rep").alias(c), F.col("size").alias(f"size_{c}"),
                                    F.col("ranges").alias(f"ranges_{c}"))
-    apart = F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y).cast("int")), F.lit(0),
-                        lambda total, x: total + x)
+
+    @F.arrow_udf("int")
+    def apart(one: pa.Array, two: pa.Array) -> pa.Array:
+        rows = (spreads(part) for part in (one, two))
+        return pa.array([difference(a, b) for a, b in zip(*rows)], pa.int32())
+
     pairs = (pairs.join(spread("a"), "a").join(spread("b"), "b")
-                  .where(F.col("size_a") + F.col("size_b") - apart
+                  .where(F.col("size_a") + F.col("size_b") - apart("ranges_a", "ranges_b")
                          >= 2 * _need(similar, F.col("size_a"), F.col("size_b")))
                   .select("a", "b"))
 
     def sift(table: pa.Table) -> pa.Table:
         a, b = could_link(table["rep"].to_numpy(), table["size"].to_numpy(),
-                          table["ranges"].combine_chunks().flatten().to_numpy().reshape(-1, RANGES), similar)
+                          spreads(table["ranges"].combine_chunks()), similar)
         return pa.table({"a": pa.array(a), "b": pa.array(b)})
 
     many = in_blocks(shared.where(F.col("sets") > COMMON).select("gram", "rep", "sets", "total"), "gram")
@@ -205,13 +226,16 @@ def _smallest_linked(near: np.ndarray) -> np.ndarray:
     return label
 
 
-def could_link(ids: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+def could_link(ids: np.ndarray, sizes: np.ndarray, ranges: list[np.ndarray],
+               similar: float) -> tuple[np.ndarray, np.ndarray]:
     """The ids whose sets could be similar to another's by their sizes and
     ranges, each with the smallest id that such links lead to."""
     order = np.argsort(ids)
-    ids, sizes, ranges = ids[order], sizes[order], ranges[order].astype(np.int32)
+    ids, sizes = ids[order], sizes[order]
+    count = min(map(len, ranges))
+    even = np.array([ranges[i].reshape(-1, count).sum(axis=0) for i in order])
     room = sizes[:, None] + sizes - 2 * np.ceil((sizes[:, None] + sizes) * (similar / (1 + similar)) - 1e-6)
-    for column in ranges.T:
+    for column in even.T:
         room -= np.abs(column[:, None] - column)
     near = room >= 0
     label = _smallest_linked(near)
@@ -258,8 +282,7 @@ def groups(docs: DataFrame, n: int = 5, similar: float = 0.8, key: str = "doc_id
             sizes.append(len(gram))
             marks.append(set_mark(gram))
             prefixes.append(gram[np.argsort(often, kind="stable")[:prefix]].view(np.int64))
-            spread = np.bincount((gram & np.uint64(RANGES - 1)).astype(int), minlength=RANGES)
-            ranges.append(np.minimum(spread, 32767).astype(np.int16))
+            ranges.append(spread_of(gram))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int32()), pa.array(marks, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
              pa.array(ranges, pa.list_(pa.int16()))], ["size", "mark", "prefix", "ranges"])
