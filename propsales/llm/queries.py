@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsales.llm import (batches, decontaminate, jaccard, language, neighbours, pieces, private, quality,
-                           tokencount, urls)
+                           repeats, tokencount, urls)
 
 TOKEN_LIMIT = 1024  # of a training context
 QUALITY_LIMIT = 0.7
@@ -93,3 +93,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their four-word shingles."""
     return jaccard.groups(table(spark, tables_dir, "documents"), n=4, similar=0.85)
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur elsewhere."""
+    left = repeats.without_repeats(table(spark, tables_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
