@@ -9,9 +9,11 @@ as one segment:
 1. Segments are counted by anchor and by a fingerprint of all their bytes.
    Equal segments are repeated as a whole, and most others have an anchor that
    nothing else has.
-2. Only for the rest, the segments that begin or end within a passage, the
-   strings are counted one by one.
-3. Each affected document is read again and loses what is repeated.
+2. The rest are segments that begin or end within a passage.  Their strings are
+   taken in blocks by their distance to the anchor: if what a block's strings
+   have in common occurs only once, none of them is repeated.
+3. In the few blocks that are left, strings are counted one by one.
+4. Each affected document is read again and loses what is repeated.
 
 All counts are sums by fingerprint, so a passage in a third of all documents is
 added up before the shuffle and never gathered in one task.  Null and empty
@@ -29,9 +31,10 @@ from propsales.llm.batches import text_function
 from propsales.session import shared_root
 
 SHORT = 48  # bytes of the strings that serve as anchors
+BLOCK = 16  # strings at neighbouring places that are ruled out together
 SIEVE = 1 << 20
 BASE = 0x9E3779B97F4A7C15 | 5  # odd, so that it has an inverse
-POSITION = 26  # bits
+POSITION = 32  # bits
 
 _draw = np.random.default_rng(3)
 BYTE_VALUES = _draw.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -67,7 +70,7 @@ class Segments:
         value = BYTE_VALUES[np.frombuffer(data, np.uint8)] * up[:n]
         self.sums = np.r_[np.uint64(0), np.cumsum(value, dtype=np.uint64)]
         if n < length:
-            self.start = self.stop = np.zeros(0, int)
+            self.start = self.stop = self.place = np.zeros(0, int)
             self.anchor = self.whole = np.zeros(0, np.uint64)
             return
         short = self._prints(np.arange(n - SHORT + 1), SHORT)
@@ -80,7 +83,8 @@ class Segments:
             least = np.minimum(least[:covered - width], least[width - covered:])
         self.start = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
         self.stop = np.r_[self.start[1:], len(least)]
-        self.anchor = short[(least[self.start] & np.uint64((1 << POSITION) - 1)).astype(int)]
+        self.place = (least[self.start] & np.uint64((1 << POSITION) - 1)).astype(int)
+        self.anchor = short[self.place]
         self.whole = self._prints(self.start, self.stop - self.start - 1 + length) + self.stop.astype(np.uint64) \
             - self.start.astype(np.uint64)
 
@@ -89,9 +93,22 @@ class Segments:
         return _mixed((self.sums[start + length] - self.sums[start]) * self.down[start])
 
     def strings(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the strings of some segments start, and their fingerprints."""
+        """Where the strings of some segments start, and where begins what each
+        has in common with the others of its block."""
         size = (self.stop - self.start)[some]
         at = np.arange(size.sum()) + np.repeat(self.start[some] - np.cumsum(size) + size, size)
+        place = np.repeat(self.place[some], size)
+        return at, place - (place - at) // BLOCK * BLOCK
+
+    def cores(self, start: np.ndarray) -> np.ndarray:
+        """The fingerprints of what blocks have in common."""
+        return _long(self._prints(start, self.length - BLOCK + 1))
+
+    def strings_in(self, some: np.ndarray, cores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the strings of some segments start whose blocks are listed, and
+        their fingerprints."""
+        at, core = self.strings(some)
+        at = at[_isin(self.cores(core), cores)]
         return at, self._prints(at, self.length)
 
 
@@ -149,31 +166,46 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
         F.collect_set(F.when(F.col("open") & (F.col("key") == F.col("first")), F.col("whole"))).alias("open"))
     state = state.checkpoint()
 
-    @F.arrow_udf("array<bigint>")
-    def strings(texts: pa.Array, open_: pa.Array) -> pa.Array:
-        def each(data: bytes, own: Segments, some: np.ndarray) -> np.ndarray:
-            prints, times = np.unique(_long(own.strings(_isin(_long(own.whole), some))[1]), return_counts=True)
-            return np.repeat(prints, np.minimum(times, 2))  # twice is enough to be repeated
+    def twice(prints: np.ndarray) -> np.ndarray:
+        """Distinct fingerprints, two of each that occurs more than once."""
+        values, times = np.unique(prints, return_counts=True)
+        return np.repeat(values, np.minimum(times, 2))
 
+    @F.arrow_udf("array<bigint>")
+    def cores(texts: pa.Array, open_: pa.Array) -> pa.Array:
+        each = lambda data, own, some: twice(own.cores(np.unique(own.strings(_isin(_long(own.whole), some))[1])))
         return pa.array(_per_text(length, each, texts, open_), pa.list_(pa.int64()))
 
-    one_by_one = (_with(docs, key, text, state.where(F.size("open") > 0).select("key", "open"))
-                  .select("key", F.explode(strings("text", "open")).alias("string")).checkpoint())
-    twice = one_by_one.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    loose = one_by_one.join(twice, "string").groupBy("key").agg(F.collect_set("string").alias("strings"))
+    @F.arrow_udf("array<bigint>")
+    def strings(texts: pa.Array, open_: pa.Array, cores: pa.Array) -> pa.Array:
+        each = lambda data, own, some, left: twice(_long(own.strings_in(_isin(_long(own.whole), some), left)[1]))
+        return pa.array(_per_text(length, each, texts, open_, cores), pa.list_(pa.int64()))
+
+    def repeated(prints: DataFrame, name: str) -> DataFrame:
+        """The fingerprints that occur more than once, listed by key."""
+        prints = prints.select("key", F.explode(name).alias("print")).checkpoint()
+        often = prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
+        return prints.join(often, "print").groupBy("key").agg(F.collect_set("print").alias(name))
+
+    open_ = state.where(F.size("open") > 0).select("key", "open")
+    left = repeated(_with(docs, key, text, open_).select("key", cores("text", "open").alias("cores")), "cores")
+    left = open_.join(left, "key").checkpoint()
+    loose = repeated(_with(docs, key, text, left).select("key", strings("text", "open", "cores").alias("strings")),
+                     "strings").join(left.select("key", "cores"), "key")
     marks = (state.join(loose, "key", "left").where((F.size("repeated") > 0) | F.col("strings").isNotNull())
-                  .select("key", "repeated", "open", "strings").checkpoint())
+                  .select("key", "repeated", "open", "cores", "strings").checkpoint())
 
     result = "struct<n_removed bigint, n_spans bigint, kept binary>"
 
     @F.arrow_udf(result)
-    def cut(texts: pa.Array, repeated: pa.Array, open_: pa.Array, strings: pa.Array) -> pa.Array:
-        def work(data: bytes, own: Segments, whole: np.ndarray, some: np.ndarray, single: np.ndarray) -> dict:
+    def cut(texts: pa.Array, repeated: pa.Array, open_: pa.Array, cores: pa.Array, strings: pa.Array) -> pa.Array:
+        def work(data: bytes, own: Segments, whole: np.ndarray, some: np.ndarray, left: np.ndarray,
+                 single: np.ndarray) -> dict:
             edge = np.zeros(len(data) + 1, np.int64)
             same = _isin(_long(own.whole), whole)
             np.add.at(edge, own.start[same], 1)
             np.add.at(edge, own.stop[same] - 1 + length, -1)
-            at, prints = own.strings(_isin(_long(own.whole), some) & ~same)
+            at, prints = own.strings_in(_isin(_long(own.whole), some) & ~same, left)
             at = at[_isin(_long(prints), single)]
             np.add.at(edge, at, 1)
             np.add.at(edge, at + length, -1)
@@ -182,12 +214,12 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
             return {"n_removed": int(gone.sum()), "n_spans": int((np.diff(np.r_[False, gone].astype(int)) > 0).sum()),
                     "kept": kept}
 
-        return pa.array(_per_text(length, work, texts, repeated, open_, strings), pa.struct(
+        return pa.array(_per_text(length, work, texts, repeated, open_, cores, strings), pa.struct(
             [("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     changed = (_with(docs, key, text, marks)
                .select("key", F.octet_length("text").cast("bigint").alias("n_bytes"),
-                       cut("text", "repeated", "open", "strings").alias("_c"))
+                       cut("text", "repeated", "open", "cores", "strings").alias("_c"))
                .select("key", "n_bytes", "_c.*"))
     slot = F.pmod(F.xxhash64("key"), F.lit(SIEVE))
     sieve = F.broadcast(marks.select(slot.alias("_slot")).distinct())
