@@ -40,8 +40,8 @@ def text_function(start: Callable[[], Callable[[pa.Array], pa.Array]], returns:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
-            done = [work(part) for part in slices(batch, slice_bytes)]
-            yield pa.concat_arrays(done) if done else work(batch)
+            for part in slices(batch, slice_bytes):
+                yield work(part)
 
     return run
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import codecs
 import itertools
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -240,6 +241,22 @@ class Pieces:
 
         return run(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the text ``decoded`` from them, made
+        in one Python process."""
+        shared = self._vocabulary
+
+        def start() -> Callable[[pa.Array], pa.Array]:
+            encode = Encoder(shared.value)
+
+            def both(part: pa.Array) -> pa.Array:
+                ids = encode(part)
+                return pa.StructArray.from_arrays([ids, decode_slice(shared.value, ids)], ["ids", "decoded"])
+
+            return both
+
+        return text_function(start, "struct<ids array<int>, decoded string>")(text)
+
 
 def encoded(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``ids`` and the text ``decoded`` from them again, for every row.
@@ -248,5 +265,4 @@ def encoded(docs: DataFrame, model_path: str, key: str = "doc_id", text: str = "
     give repeated results, an empty table an empty one.
     """
     pieces = Pieces(docs.sparkSession, model_path)
-    ids = docs.select(key, pieces.encode(text).alias("ids"))
-    return ids.withColumn("decoded", pieces.decode("ids"))
+    return docs.select(key, pieces.round_trip(text).alias("_both")).select(key, "_both.*")
