@@ -21,8 +21,8 @@ PRICE_BAND_FLOORS = [0, 100000, 250000, 500000, 1000000]
 # A full postcode: one or two capitals, a digit, an optional capital or digit,
 # one space, a digit and two capitals.  The outward part alone is the same
 # pattern up to the space.
-STANDARD_POSTCODE = r"^[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}$"
-OUTWARD_ONLY_POSTCODE = r"^[A-Z]{1,2}[0-9][A-Z0-9]?$"
+STANDARD_POSTCODE = r"^[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}\z"
+OUTWARD_ONLY_POSTCODE = r"^[A-Z]{1,2}[0-9][A-Z0-9]?\z"
 
 # The run of capitals and digits that ends right before the first space.  The
 # lazy prefix of non-spaces makes the run the longest one, and it can never

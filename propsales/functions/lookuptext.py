@@ -15,12 +15,13 @@ from propsales.schema import COORD
 
 LOOKUP_FIELDS = ["postcode", "name", "x", "y"]
 
-# A field: runs of characters other than backslash and comma, or one of the
-# three allowed escapes.  Any other escape makes the line invalid.
-_FIELD = r"(?:[^\\,]++|\\[N,\\])*+"
-WELL_ESCAPED = "^" + _FIELD + "(?:," + _FIELD + ")*+$"
+# A field: \N alone, or runs of characters other than backslash and comma and
+# the two other escapes.  Anything else makes the line invalid.
+_FIELD = r"(?:\\N(?=,|\z)|(?:[^\\,]++|\\[,\\])*+)"
+WELL_ESCAPED = r"\A" + _FIELD + "(?:," + _FIELD + r")*+\z"
 _SPLIT = ",(" + _FIELD + ")"
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# At most 15 decimals, but for zeros after them: the text itself is exact.
+DECIMAL_TEXT = r"\A[+-]?[0-9]+(\.[0-9]{1,15}0*)?\z"
 
 
 def _decode(f: Column) -> Column:
@@ -30,9 +31,7 @@ def _decode(f: Column) -> Column:
 
 def _exact_decimal(text: Column) -> Column:
     """The decimal value when it fits decimal(18,15) exactly, else NULL."""
-    wide = text.try_cast("decimal(38,18)")
-    narrow = text.try_cast(COORD.simpleString())
-    return F.when(text.rlike(DECIMAL_TEXT) & (wide == narrow), narrow)
+    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(COORD.simpleString()))
 
 
 def parse_lookup_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

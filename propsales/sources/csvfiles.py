@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from propsales.functions.feedline import field, parse_date, parse_int, with_fields
+from propsales.functions.feedline import parse_date, parse_int
 from propsales.operators.relational import BROADCAST_ROW_LIMIT
 from propsales.schema import SALES
 from propsales.sources.feed import parse_lines, payloads_or_fail
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+EMPTY = "\x01"  # stands for a quoted empty value while reading, to tell it from NULL
 
 
 def lines_without_headers(spark: SparkSession, path: str) -> DataFrame:
@@ -49,16 +51,11 @@ def read_headered_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a headered CSV export of the sales table, typed as the table:
     17 fields by position, minimal quoting, NULL as a bare empty field and
-    ``created`` with microseconds."""
-    f = with_fields(lines_without_headers(spark, path), drop_cr=False)
-    cols = []
-    for i, name in enumerate(SALES.fieldNames()):
-        v = field(i)
-        if name == "created":
-            v = F.to_timestamp_ntz(v, F.lit(TIMESTAMP_TEXT))
-        elif name == "price":
-            v = parse_int(v)
-        elif name == "transaction_date":
-            v = parse_date(v)
-        cols.append(v.alias(name))
-    return f.select(*cols)
+    ``created`` with microseconds.  Quoted values may hold line breaks."""
+    text = StructType([StructField(name, StringType()) for name in SALES.fieldNames()])
+    rows = (spark.read.schema(text).option("header", True).option("multiLine", True).option("lineSep", "\n")
+                 .option("escape", '"').option("nullValue", "").option("emptyValue", EMPTY).csv(path))
+    typed = {"created": lambda v: F.to_timestamp_ntz(v, F.lit(TIMESTAMP_TEXT)),
+             "price": parse_int, "transaction_date": parse_date}
+    value = lambda name: F.when(F.col(name) == EMPTY, "").otherwise(F.col(name))
+    return rows.select(*[typed.get(name, lambda v: v)(value(name)).alias(name) for name in SALES.fieldNames()])

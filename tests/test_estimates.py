@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from propsales.functions.columns import outward_code, sale_year
+from propsales.operators.sampling import stratified_sample
 from propsales.plans import analytics, changes, feedchecks, matching, model, resales, streams
 from propsales.sources.tables import load
 from tests.compare import as_bag
@@ -28,6 +29,13 @@ def test_sample_sizes_are_exact_per_city_and_reproducible(spark, tables_dir):
     assert all(r in stored for r in as_bag(got.collect()))
 
 
+def test_small_cities_are_sampled_too(spark):
+    # Made-up rows: 3,000 cities with ten sales each.
+    rows = spark.range(30_000).select("id", F.concat(F.lit("C"), F.col("id") % 3000).alias("city"))
+    sizes = [stratified_sample(rows, "city", 0.01, seed).count() for seed in range(3)]
+    assert all(240 <= n <= 360 for n in sizes)
+
+
 def test_quantile_ranks_are_within_bounds(spark, tables_dir):
     sales = load(spark, tables_dir, "sold_homes")
     got = {(r.city, r.sale_year): r for r in analytics.approx_price_quantiles_by_city_year(sales).collect()}
@@ -133,3 +141,18 @@ def test_address_variants_share_a_key(spark):
     df = spark.createDataFrame(rows, "postcode string, building_1 string, building_2 string, street string")
     got = matching.address_variants(df).collect()
     assert len(got) == 3 and len({r.match_key for r in got}) == 1
+
+
+def test_address_variants_with_typing_errors_and_missing_parts(spark):
+    # Made-up addresses: a missing flat, a mistyped street, and true neighbours.
+    rows = [("SW8 1AA", "1", None, "ASHGROVE ROAD"), ("SW8 1AA", "1", "", "ASHGROVE ROAD"),
+            ("SW8 1AA", "1", "", "ASHGORVE ROAD"), ("SW8 1AA", "1", "", "ASHGROVF ROAD"),
+            ("SW8 1AA", "2", "", "ASHGROVE ROAD"), ("SW8 1AA", "1", "FLAT 1", "ASHGROVE ROAD")]
+    df = spark.createDataFrame(rows, "postcode string, building_1 string, building_2 string, street string")
+    got = {(r.building_2, r.street) for r in matching.address_variants(df).collect()}
+    assert got == {(None, "ASHGROVE ROAD"), ("", "ASHGROVE ROAD"), ("", "ASHGROVF ROAD")}
+
+
+def test_address_variants_of_stored_sales(spark, odd_dir):
+    found = matching.address_variants(load(spark, odd_dir, "sold_homes"))
+    assert found.select("match_key").distinct().count() >= 23

@@ -4,12 +4,15 @@ text on small rows built here (all values are made up)."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from propsales.functions.columns import outward_code
+from propsales.functions.columns import STANDARD_POSTCODE, outward_code
 from propsales.plans.feedchecks import load_lookup
+from propsales.plans.pipelines import export_sample
 from propsales.schema import PAYLOAD
 from propsales.sinks import csvfiles
 from propsales.sources.feed import line_errors, parse_lines, valid_rows
+from propsales.sources.tables import load
 
 
 def _line(*fields):
@@ -131,3 +134,23 @@ def test_sorted_lines_are_in_byte_order(spark, tables_dir):
     lines = [r.line for r in out]
     assert [r.position for r in out] == list(range(1, len(out) + 1))
     assert lines == sorted(set(lines), key=lambda s: s.encode("utf-8"))
+
+
+@pytest.mark.parametrize("line", [r"AB1,a\Nb,1.5,2.5", r"AB1,\N\N,1.5,2.5", "AB1,a,51.5250000000000000001,2.5"])
+def test_lookup_text_takes_only_whole_nulls_and_exact_decimals(spark, line):
+    lines = spark.createDataFrame([(1, line)], "line_no long, line string")
+    with pytest.raises(Exception):
+        load_lookup(lines).collect()
+
+
+def test_postcode_with_a_line_break_is_not_standard(spark):
+    # Made-up postcodes.
+    rows = spark.createDataFrame([("SW8 1AB",), ("SW8 1AB\n",)], "postcode string")
+    assert [r[0] for r in rows.select(F.col("postcode").rlike(STANDARD_POSTCODE)).collect()] == [True, False]
+
+
+def test_exported_values_with_line_breaks_read_back(spark, tables_dir, scratch):
+    # A stored sale with made-up texts in it.
+    row = (load(spark, tables_dir, "sold_homes").limit(1).withColumn("street", F.lit('A\nB\r\n"C",\rD'))
+           .withColumn("town", F.lit("")).withColumn("city", F.lit(None).cast("string")))
+    assert export_sample(row, f"{scratch}/sample").collect() == row.collect()

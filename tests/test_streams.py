@@ -14,7 +14,7 @@ from propsales.operators import reconcile as R
 from propsales.plans import feedchecks
 from propsales.schema import FEED_LINES, PAYLOAD, SALES
 from propsales.sources.feed import line_errors, parse_lines, read_landed, valid_rows
-from propsales.streaming.batches import read_batches
+from propsales.streaming.batches import read_batches, write_batch
 from propsales.streaming.feed import parse_feed_stream
 from propsales.streaming.sources import parquet_stream
 from tests.compare import as_bag
@@ -146,3 +146,11 @@ def test_city_counts_survive_split_batches_and_restart(spark, tables_dir, scratc
                  .agg(F.count(F.lit(1)).alias("n_lines"),
                       F.count_distinct(F.struct(*PAYLOAD)).alias("n_payloads")))
     assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_a_batch_cut_short_is_written_once(spark, scratch):
+    rows = spark.range(10)
+    rows.write.parquet(f"{scratch}/sink/batch_id=0/cut-short")  # files of an attempt that never ended
+    for _ in range(2):  # the replay, and one more
+        write_batch(rows, f"{scratch}/sink", 0)
+    assert sorted(r[0] for r in read_batches(spark, f"{scratch}/sink", rows.schema).collect()) == list(range(10))
