@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -40,8 +40,11 @@ def text_function(start: Callable[[], Callable[[pa.Array], pa.Array]], returns:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
         for batch in batches:
+            part = None
             for part in slices(batch, slice_bytes):
                 yield work(part)
+            del batch, part
+            pa.default_memory_pool().release_unused()  # Python processes outlive their tasks
 
     return run
 

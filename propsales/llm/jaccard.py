@@ -34,7 +34,7 @@ from propsales.llm.graph import components
 from propsales.session import shared_root
 
 COMMON = 48  # sets under one n-gram that are still compared as pairs
-BLOCK, BLOCK_SETS = 1_000_000, 1000  # n-grams and sets in a block of the others
+BLOCK, BLOCK_SETS = 700_000, 700  # n-grams and sets in a block of the others
 SIEVE = 1 << 20
 SLOTS = 22  # bits of an n-gram's hash by which it is counted
 IN_RANGE = 16  # n-grams in a range of hashes, at most, on average
@@ -109,13 +109,15 @@ def common_slots(docs: DataFrame, text: str, n: int) -> np.ndarray:
     their even share of n-grams; 0 for others.  At most one slot in ``2**20``
     parts of the total is kept, so the table is small for any corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << SLOTS, np.int64)
+        seen = np.zeros(1 << SLOTS, np.int32)
         for batch in batches:
             for part in slices(batch.column(0)):
                 for gram in ngrams(part.to_pylist(), n):
                     seen[gram >> np.uint64(64 - SLOTS)] += 1
-        often = np.flatnonzero(seen > 4 + 4 * seen.sum() // len(seen))
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, often]), pa.array(np.r_[seen.sum(), seen[often]])],
+            pa.default_memory_pool().release_unused()
+        total = int(seen.sum(dtype=np.int64))
+        often = np.flatnonzero(seen > 4 + 4 * total // len(seen))
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, often]), pa.array(np.r_[total, seen[often]])],
                                          ["slot", "n"])
 
     seen = docs.select(text).mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
