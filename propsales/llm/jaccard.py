@@ -117,7 +117,7 @@ def common_slots(docs: DataFrame, text: str, n: int) -> np.ndarray:
             pa.default_memory_pool().release_unused()
         total = int(seen.sum(dtype=np.int64))
         often = np.flatnonzero(seen > 4 + 4 * total // len(seen))
-        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, often]), pa.array(np.r_[total, seen[often]])],
+        yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, often]), pa.array(np.r_[total, seen[often]].astype(np.int64))],
                                          ["slot", "n"])
 
     seen = docs.select(text).mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
