@@ -34,7 +34,7 @@ from propsales.llm.graph import components
 from propsales.session import shared_root
 
 COMMON = 48  # sets under one n-gram that are still compared as pairs
-BLOCK, BLOCK_SETS = 700_000, 700  # n-grams and sets in a block of the others
+BLOCK, BLOCK_SETS = 1_500_000, 1000  # n-grams and sets in a block of the others
 SIEVE = 1 << 20
 SLOTS = 22  # bits of an n-gram's hash by which it is counted
 IN_RANGE = 16  # n-grams in a range of hashes, at most, on average
