@@ -37,7 +37,7 @@ COMMON = 48  # sets under one n-gram that are still compared as pairs
 BLOCK, BLOCK_SETS = 1_500_000, 1000  # n-grams and sets in a block of the others
 SIEVE = 1 << 20
 SLOTS = 22  # bits of an n-gram's hash by which it is counted
-IN_RANGE = 16  # n-grams in a range of hashes, at most, on average
+IN_RANGE = 4  # n-grams in a range of hashes, at most, on average: a byte holds any count
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -85,7 +85,7 @@ def ngrams(texts: list[str | None], n: int) -> list[np.ndarray]:
 def spread_of(gram: np.ndarray) -> np.ndarray:
     """How many n-grams end in each value of some bits; longer sets take more bits."""
     count = 1 << max(3, math.ceil(math.log2(max(1, len(gram)) / IN_RANGE)))
-    return np.bincount((gram & np.uint64(count - 1)).astype(int), minlength=count).astype(np.int16)
+    return np.bincount((gram & np.uint64(count - 1)).astype(int), minlength=count).astype(np.int8)
 
 
 def spreads(ranges: pa.ListArray) -> list[np.ndarray]:
@@ -233,13 +233,27 @@ def could_link(ids: np.ndarray, sizes: np.ndarray, ranges: list[np.ndarray],
     """The ids whose sets could be similar to another's by their sizes and
     ranges, each with the smallest id that such links lead to."""
     order = np.argsort(ids)
-    ids, sizes = ids[order], sizes[order]
-    count = min(map(len, ranges))
-    even = np.array([ranges[i].reshape(-1, count).sum(axis=0) for i in order])
-    room = sizes[:, None] + sizes - 2 * np.ceil((sizes[:, None] + sizes) * (similar / (1 + similar)) - 1e-6)
-    for column in even.T:
-        room -= np.abs(column[:, None] - column)
-    near = room >= 0
+    ids, sizes, ranges = ids[order], sizes[order].astype(np.int32), [ranges[i] for i in order]
+    counts = np.array([len(r) for r in ranges])
+    both = sizes[:, None] + sizes
+    room = (both - 2 * np.ceil(both * (similar / (1 + similar)) - 1e-6)).astype(np.int32)
+    near = np.zeros(room.shape, bool)
+    for count in np.unique(counts):  # each two sets meet at the finest ranges that both have
+        rows = np.flatnonzero(counts >= count)
+        own, size = counts[rows] == count, sizes[rows]
+        fine = np.array([ranges[i].reshape(-1, count).sum(axis=0) for i in rows], np.int16)
+        inside = room[np.ix_(rows, rows)]
+        later = np.arange(len(rows)) > np.arange(len(rows))[:, None]
+        i, j = np.nonzero((inside >= np.abs(size[:, None] - size)) & later & (own[:, None] | own))
+        for width in sorted({min(32, count), count}):  # wide ranges rule most pairs out
+            even = fine.reshape(len(rows), -1, width).sum(axis=1, dtype=np.int32)
+            step = (1 << 20) // width + 1
+            kept = [np.flatnonzero(inside[i[k:k + step], j[k:k + step]]
+                                   >= np.abs(even[i[k:k + step]] - even[j[k:k + step]]).sum(axis=1)) + k
+                    for k in range(0, len(i), step)]
+            kept = np.concatenate([np.zeros(0, int), *kept])
+            i, j = i[kept], j[kept]
+        near[rows[i], rows[j]] = near[rows[j], rows[i]] = True
     label = _smallest_linked(near)
     paired = near.sum(axis=1) > 1
     return ids[paired], ids[label[paired]]
@@ -287,7 +301,7 @@ def groups(docs: DataFrame, n: int = 5, similar: float = 0.8, key: str = "doc_id
             ranges.append(spread_of(gram))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int32()), pa.array(marks, pa.binary()), pa.array(prefixes, pa.list_(pa.int64())),
-             pa.array(ranges, pa.list_(pa.int16()))], ["size", "mark", "prefix", "ranges"])
+             pa.array(ranges, pa.list_(pa.int8()))], ["size", "mark", "prefix", "ranges"])
 
     def measure(part: pa.Array) -> pa.Array:
         found = ngrams(part.to_pylist(), n)
@@ -295,7 +309,7 @@ def groups(docs: DataFrame, n: int = 5, similar: float = 0.8, key: str = "doc_id
                                            pa.array(map(set_mark, found), pa.binary())], ["size", "mark"])
 
     full = text_function(lambda: describe,
-                         "struct<size int, mark binary, prefix array<bigint>, ranges array<smallint>>")
+                         "struct<size int, mark binary, prefix array<bigint>, ranges array<tinyint>>")
     ways = (docs.select(F.col(key).alias("key"), full(text).alias("_f")).where("_f.mark is not null")
                 .groupBy("_f.mark").agg(F.min("key").alias("rep"), F.min_by("_f", "key").alias("_f"))
                 .select("rep", "_f.*").checkpoint())
