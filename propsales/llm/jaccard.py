@@ -231,31 +231,41 @@ def _smallest_linked(near: np.ndarray) -> np.ndarray:
 def could_link(ids: np.ndarray, sizes: np.ndarray, ranges: list[np.ndarray],
                similar: float) -> tuple[np.ndarray, np.ndarray]:
     """The ids whose sets could be similar to another's by their sizes and
-    ranges, each with the smallest id that such links lead to."""
+    ranges, each with the smallest id that such links lead to.
+
+    Searches from the smallest id on, among sets not reached so far: a large
+    group of near copies is found in one step.
+    """
     order = np.argsort(ids)
-    ids, sizes, ranges = ids[order], sizes[order].astype(np.int32), [ranges[i] for i in order]
+    ids, sizes, ranges = ids[order], sizes[order].astype(np.int64), [ranges[i] for i in order]
     counts = np.array([len(r) for r in ranges])
-    both = sizes[:, None] + sizes
-    room = (both - 2 * np.ceil(both * (similar / (1 + similar)) - 1e-6)).astype(np.int32)
-    near = np.zeros(room.shape, bool)
-    for count in np.unique(counts):  # each two sets meet at the finest ranges that both have
-        rows = np.flatnonzero(counts >= count)
-        own, size = counts[rows] == count, sizes[rows]
-        fine = np.array([ranges[i].reshape(-1, count).sum(axis=0) for i in rows], np.int16)
-        inside = room[np.ix_(rows, rows)]
-        later = np.arange(len(rows)) > np.arange(len(rows))[:, None]
-        i, j = np.nonzero((inside >= np.abs(size[:, None] - size)) & later & (own[:, None] | own))
-        for width in sorted({min(32, count), count}):  # wide ranges rule most pairs out
-            even = fine.reshape(len(rows), -1, width).sum(axis=1, dtype=np.int32)
-            step = (1 << 20) // width + 1
-            kept = [np.flatnonzero(inside[i[k:k + step], j[k:k + step]]
-                                   >= np.abs(even[i[k:k + step]] - even[j[k:k + step]]).sum(axis=1)) + k
-                    for k in range(0, len(i), step)]
-            kept = np.concatenate([np.zeros(0, int), *kept])
-            i, j = i[kept], j[kept]
-        near[rows[i], rows[j]] = near[rows[j], rows[i]] = True
-    label = _smallest_linked(near)
-    paired = near.sum(axis=1) > 1
+    even = {}  # by number of ranges: the sets that have as many, and each one's row
+    for count in np.unique(counts).tolist():
+        fine = counts >= count
+        even[count] = (np.array([ranges[i].reshape(-1, count).sum(axis=0) for i in np.flatnonzero(fine)], np.int32),
+                       np.cumsum(fine) - 1)
+
+    def reached(i: int, others: np.ndarray) -> np.ndarray:
+        both = sizes[i] + sizes[others]
+        room = both - 2 * np.ceil(both * (similar / (1 + similar)) - 1e-6)
+        near = room >= np.abs(sizes[i] - sizes[others])
+        shared = np.minimum(counts[i], counts[others])
+        for count in np.unique(shared[near]).tolist():
+            rows, row = even[count]
+            at = np.flatnonzero(near & (shared == count))
+            near[at] = np.abs(rows[row[others[at]]] - rows[row[i]]).sum(axis=1) <= room[at]
+        return near
+
+    label, left = np.arange(len(ids)), np.arange(len(ids))
+    while len(left):
+        first, left = left[0], left[1:]
+        todo = [first]
+        while todo and len(left):
+            near = reached(todo.pop(), left)
+            label[left[near]] = first
+            todo += left[near].tolist()
+            left = left[~near]
+    paired = np.bincount(label, minlength=len(ids))[label] > 1
     return ids[paired], ids[label[paired]]
 
 

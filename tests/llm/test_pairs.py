@@ -104,3 +104,28 @@ def test_nearest_vectors(spark):
         assert all(abs(scores[i] - s) < 1e-9 for i, s in rows) and len(rows) == 10
     assert hits >= 0.9 * 10 * len(found)
     assert neighbours.nearest(table.limit(0), table, 10).count() == 0
+
+
+def test_sets_are_ruled_out_only_where_their_ranges_differ_too_much():
+    draw, similar = np.random.default_rng(0), 0.85
+    sets = []
+    for size in [5, 30, 70, 130, 260] * 5:
+        base = draw.integers(0, 1 << 63, size, dtype=np.uint64)
+        for changed in (0, 0.03, 0.1):
+            other = base.copy()
+            other[draw.random(size) < changed] += np.uint64(12345)
+            sets.append(other)
+    ids = draw.permutation(1000)[:len(sets)]
+    ranges = [jaccard.spread_of(s) for s in sets]
+    smallest, before = {i: i for i in ids.tolist()}, None
+    while smallest != before:
+        before = dict(smallest)
+        for a, one in enumerate(ids.tolist()):
+            for b, two in enumerate(ids.tolist()):
+                both = len(sets[a]) + len(sets[b])
+                need = 2 * np.ceil(both * similar / (1 + similar) - 1e-6)
+                if both - jaccard.difference(ranges[a], ranges[b]) >= need:
+                    smallest[one] = min(smallest[one], smallest[two])
+    found = dict(zip(*(x.tolist() for x in jaccard.could_link(ids, np.array([len(s) for s in sets]), ranges, similar))))
+    groups = list(smallest.values())
+    assert found == {i: first for i, first in smallest.items() if groups.count(first) > 1}
