@@ -101,7 +101,7 @@ def price_outliers_by_outcode(sales: DataFrame, min_prices: int = MIN_GROUP_PRIC
                    .agg(F.count(F.lit(1)).alias("_n"),
                         F.percentile(F.col("price"), F.lit(0.5)).cast("double").alias("group_median"))
                    .where(F.col("_n") >= min_prices))
-    joined = keyed.where(F.col("price").isNotNull()).join(groups, ["outward_code", "sale_year"])
+    joined = keyed.where(F.col("price").isNotNull()).join(sized_broadcast(groups), ["outward_code", "sale_year"])
     flagged = joined.where((F.col("price") > F.col("group_median") * factor)
                            | (F.col("price") < F.col("group_median") / factor))
     return flagged.select("id", "outward_code", "sale_year", "price", "group_median",
