@@ -26,6 +26,12 @@ UNDETERMINED = "und"
 LETTER = regex.compile(r"\p{L}")
 
 
+def has_letter(text: Column | str) -> Column:
+    """Whether a text has a letter, so that it is in some language; false for null."""
+    return text_function(lambda: lambda part: pa.array(
+        [bool(LETTER.search(t or "")) for t in part.to_pylist()], pa.bool_()), "boolean")(text)
+
+
 def presence(texts: list[str]) -> np.ndarray:
     """A row for each text, with 1 at the bucket of every n-gram it contains."""
     data = [t.lower().encode() for t in texts]
