@@ -8,8 +8,12 @@ most ``k`` apart.  So shared q-grams are counted in overlapping bands of
 diagonals, and only bands that reach the bound are aligned, for all candidates
 of a slice of texts at a time.
 
+So an excerpt of a benchmark text is found wherever it starts if it has at least
+``SEGMENT + STEP - 1`` letters.  Benchmark texts shorter than a segment are
+searched for as a whole.
+
 Null and empty texts match nothing.  Nor do benchmark texts with fewer than
-``SHORTEST`` letters, which are no evidence of a leak.
+``Q`` letters: a few common words are no evidence of a leak.
 """
 
 from __future__ import annotations
@@ -25,10 +29,9 @@ from pyspark.sql import functions as F
 from propsales.llm.batches import text_function
 
 Q = 12
-SEGMENT, OVERLAP = 96, 48  # letters
+SEGMENT, STEP = 64, 16  # letters of a segment, and from one's start to the next's
 EDITS = 1 / 16  # of a segment's letters
-SHORTEST = 32
-BLOCK_BYTES = 4_000_000  # of benchmark text that are searched for in one pass
+BLOCK_BYTES = 2_000_000  # of benchmark text that are searched for in one pass
 BITS = 22
 
 FACTOR = np.uint32(0x9E3779B1)
@@ -62,16 +65,17 @@ class Segments:
         rows, self.text, sizes = [], [], []
         for number, text in enumerate(texts):
             letters = self.letters(text)[0]
-            if len(letters) < SHORTEST:
+            if len(letters) < Q:
                 continue
             last = max(0, len(letters) - SEGMENT)
-            for start in sorted({*range(0, last, OVERLAP), last}):
+            for start in sorted({*range(0, last, STEP), last}):
                 rows.append(np.resize(letters[start:start + SEGMENT], SEGMENT))
                 sizes.append(min(SEGMENT, len(letters)))
                 self.text.append(number)
         self.rows = np.array(rows, np.uint32).reshape(-1, SEGMENT)
         self.text, self.sizes = np.array(self.text, int), np.array(sizes, int)
-        self.edits = (self.sizes * EDITS).astype(int)
+        # With more edits than the second term, a match might share no q-gram.
+        self.edits = np.minimum(self.sizes * EDITS, self.sizes // Q - 1).astype(int)
         self.least = self.sizes + 1 - Q * (self.edits + 1)
         found = [grams(r[:n]) for r, n in zip(self.rows, self.sizes)]
         gram = np.concatenate(found) if found else np.zeros(0, np.uint32)

@@ -110,6 +110,17 @@ def test_passages_are_found_with_edits_and_nowhere_else(spark):
     assert decontaminate.leaks(frame(spark, rows), bench.limit(0)).count() == 0
 
 
+def test_excerpts_and_short_items_are_found(spark):
+    draw = random.Random(5)
+    some = lambda n: "".join(draw.choices("abcdefghijk", k=n))
+    item, short = some(400), "Who wrote Hamlet?"
+    excerpts = [some(50) + item[at:at + 79] + some(50) for at in range(100, 180, 5)]
+    rows = [*excerpts, f"{some(50)} who wrote hamlet {some(50)}", "who wrote macbeth"]
+    bench = spark.createDataFrame([(0, item), (1, short)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(frame(spark, rows), bench).collect()}
+    assert found == {*((i, 0) for i in range(len(excerpts))), (len(excerpts), 1)}
+
+
 def test_languages_of_held_out_documents(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     from propsales.llm.batches import held_out
