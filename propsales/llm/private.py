@@ -181,16 +181,23 @@ class Trees:
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 20_000,
-          trees: int = 12, precision: float = 0.98) -> Trees | None:
+          sample_examples: int = 100_000, trees: int = 12, precision: float = 0.98) -> Trees | None:
     """Fit the trees on the proposals of about ``sample_docs`` texts and set
     the threshold at the lowest score from which the given share of kept-back
-    proposals is right.  Returns None without examples of both kinds."""
+    proposals is right.  Returns None without examples of both kinds.
+
+    About ``sample_examples`` proposals come to the driver at most, about 1 KB
+    each, however long the texts are."""
     share = min(1.0, sample_docs / max(1, docs.count()))
-    place = F.pmod(F.xxhash64(F.lit("private"), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    place = lambda *of: F.pmod(F.xxhash64(F.lit("private"), *of), F.lit(1 << 30)) / F.lit(float(1 << 30))
     label_rows = text_function(lambda: lambda part: pa.array(
         [examples(t) for t in part.to_pylist()], pa.list_(pa.list_(pa.float64()))), "array<array<double>>")
-    found = [(r[0][0], r[0][1:], i) for i, r in enumerate(
-        docs.where(place < share).select(F.explode(label_rows(text))).collect())]
+    sample = docs.where(place(F.col(key)) < share).select(key, label_rows(text).alias("_rows"))
+    count = sample.agg(F.sum(F.size("_rows"))).first()[0] or 0
+    rows = sample.select(key, F.posexplode("_rows").alias("_at", "_row"))
+    if count > sample_examples:
+        rows = rows.where(place(F.col(key), F.col("_at")) < sample_examples / count)
+    found = [(r[0][0], r[0][1:], i) for i, r in enumerate(rows.select("_row").collect())]
     found.sort(key=lambda r: r[:2])
     kept_back, rows = found[::4], [r for i, r in enumerate(found) if i % 4]
     if len({r[0] for r in rows}) < 2 or not kept_back:

@@ -94,6 +94,17 @@ def test_trees_add_a_card_with_a_wrong_digit(spark):
     assert private.train(frame(spark, [])) is None
 
 
+def test_examples_for_the_trees_are_bounded_however_long_the_texts(spark, monkeypatch):
+    # Made-up addresses, and a card number that is only used for tests.
+    docs = frame(spark, [" ".join(f"x{i}@mail.example 4111 1111 1111 1111," for i in range(200))] * 5)
+    fitted = []
+    create = type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame",
+                        lambda self, rows, *a, **b: fitted.append(len(rows)) or create(self, rows, *a, **b))
+    assert private.train(docs, sample_examples=800, trees=1) is not None
+    assert 400 < fitted[0] < 800  # three quarters
+
+
 def test_passages_are_found_with_edits_and_nowhere_else(spark):
     draw = random.Random(3)
     words = ["".join(draw.choices("abcdefghijk", k=draw.randint(2, 8))) for _ in range(500)]
