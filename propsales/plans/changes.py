@@ -59,8 +59,8 @@ def snapshot_change_summary(parsed: DataFrame) -> DataFrame:
 
     Each distinct (snapshot, payload) is tagged once as itself and once as
     the previous snapshot of the next number; one grouping then tells, per
-    snapshot, which payloads came and went.  No pair of snapshots is joined
-    row by row.
+    snapshot, which payloads came and went.  No payload is joined: snapshots
+    without a predecessor are left out once they are down to a row each.
     """
     present = parsed.select("snapshot", *PAYLOAD).distinct()
     snaps = present.select("snapshot").distinct()
@@ -68,8 +68,7 @@ def snapshot_change_summary(parsed: DataFrame) -> DataFrame:
     nxt = present.select((F.col("snapshot") + 1).alias("snapshot"), *PAYLOAD,
                          F.lit(0).alias("_cur"), F.lit(1).alias("_prev"))
     pairs = snaps.join(snaps.select((F.col("snapshot") + 1).alias("snapshot")), "snapshot")
-    flags = (cur.unionByName(nxt).join(pairs, "snapshot", "left_semi")
-                .groupBy("snapshot", *PAYLOAD)
+    flags = (cur.unionByName(nxt).groupBy("snapshot", *PAYLOAD)
                 .agg((F.max("_cur") == 1).alias("_in_new"), (F.max("_prev") == 1).alias("_in_old")))
     added = F.col("_in_new") & ~F.col("_in_old")
     removed = F.col("_in_old") & ~F.col("_in_new")

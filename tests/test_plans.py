@@ -4,7 +4,7 @@ the reports."""
 
 from __future__ import annotations
 
-from propsales.plans import analytics, reports
+from propsales.plans import analytics, changes, reports
 from propsales.sinks import store
 from propsales.sources.tables import load
 
@@ -24,6 +24,10 @@ def test_box_codes_are_broadcast_into_a_semi_join(spark, tables_dir):
     assert "GreaterThan(x,51.425" in plan
 
 
+def test_no_payloads_of_a_snapshot_meet_in_a_join(spark, tables_dir):
+    assert "LeftSemi" not in _plan(changes.snapshot_change_summary_job(spark, tables_dir))
+
+
 def test_only_needed_columns_are_read(spark, tables_dir):
     plan = _plan(reports.monthly_sales_by_city_job(spark, tables_dir))
     assert "ReadSchema: struct<transaction_date:date,city:string>" in plan
