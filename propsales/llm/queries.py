@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsales.llm import (batches, decontaminate, jaccard, language, neighbours, pieces, private, quality,
-                           repeats, tokencount, urls)
+                           repeats, tokencount, tokenfile, urls)
+from propsales.session import fresh_dir
 
 TOKEN_LIMIT = 1024  # of a training context
 QUALITY_LIMIT = 0.7
@@ -99,3 +100,11 @@ def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame
     """What is left of each document without passages that occur elsewhere."""
     left = repeats.without_repeats(table(spark, tables_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the files written from all, and
+    their checksum as read back."""
+    path = fresh_dir(spark, "token-ids")
+    tokenfile.write(table(spark, tables_dir, "documents"), path, tokenizer("byte_bpe_50k.json"))
+    return tokenfile.read(spark, path)
