@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propsales.llm import (batches, decontaminate, jaccard, language, neighbours, pieces, private, quality,
-                           repeats, tokencount, tokenfile, urls)
+from propsales.llm import (batches, decontaminate, jaccard, language, negatives, neighbours, pieces, private,
+                           quality, repeats, tokencount, tokenfile, urls)
 from propsales.session import fresh_dir
 
 TOKEN_LIMIT = 1024  # of a training context
@@ -108,3 +108,12 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "token-ids")
     tokenfile.write(table(spark, tables_dir, "documents"), path, tokenizer("byte_bpe_50k.json"))
     return tokenfile.read(spark, path)
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector and its nearest ones of the same
+    label.  Every seventh vector gets the next label first, as labels of real
+    vectors are partly wrong."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, tables_dir, "embeddings").withColumn("label", moved)
+    return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
