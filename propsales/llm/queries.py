@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propsales.llm import (batches, decontaminate, jaccard, language, negatives, neighbours, pieces, private,
-                           quality, repeats, tokencount, tokenfile, urls)
+from propsales.llm import (batches, decontaminate, jaccard, language, negatives, neighbours, phrases, pieces,
+                           private, quality, repeats, tokencount, tokenfile, urls)
 from propsales.session import fresh_dir
 
 TOKEN_LIMIT = 1024  # of a training context
@@ -117,3 +117,8 @@ def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = table(spark, tables_dir, "embeddings").withColumn("label", moved)
     return negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def set_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))
