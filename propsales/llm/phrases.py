@@ -33,6 +33,7 @@ from propsales.session import fresh_dir
 
 LONGEST = 4  # words of a phrase
 TRIGGER = 32  # one in so many places begins a chunk
+PARTS = 32  # of a language, ranked on their own first
 SLOTS = 1 << 26  # bits of the sieve
 SCALE = 2_000_000  # of scores
 GAP, END = 32, 10  # between words, and between parts of a sentence
@@ -247,6 +248,10 @@ def collocations(docs: DataFrame, least: int = 30, covered: int = 80, most: int
     total = chunks.groupBy("lang").agg(F.sum(F.col("starts") * F.col("times")).alias("n"))
     rows = (scored(known).join(inside_longer(known), ["lang", "phrase"], "left")
                          .where(F.expr(f"longer is null or 100 * longer < {covered} * a")))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (rows.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= most)
+    order = F.desc("score"), F.desc("a"), "phrase"
+    # No task ever ranks all phrases of a language, which may have most of them.
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    rows = rows.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= most)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")
+    return (rows.withColumn("rank", rank).where(F.col("rank") <= most)
                 .join(total, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
