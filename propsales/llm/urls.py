@@ -76,25 +76,45 @@ class TokenRules:
         return verdict, sure
 
 
-def mine(judged: DataFrame, support: float = 0.01, confidence: float = 0.8,
-         sample: int = 50_000, most_tokens: int = 12) -> TokenRules:
+def telling_tokens(sets: DataFrame, least: float) -> list[str]:
+    """Tokens in at least ``least`` of the sets, those first whose share of a
+    verdict differs most from that of all sets.  A set has few tokens, so only few
+    can be this frequent."""
+    counts = (sets.select(F.explode("own").alias("token"), "verdict").groupBy("token")
+                  .agg(F.count("*").alias("n"), F.count_if(F.col("verdict") == ALLOW).alias("allowed"))
+                  .where(F.col("n") >= least).collect())
+    total = sets.agg(F.avg((F.col("verdict") == ALLOW).cast("int"))).first()[0]
+    return [r["token"] for r in sorted(counts, key=lambda r: (-abs(r["allowed"] / r["n"] - total), -r["n"], r["token"]))]
+
+
+def mine(judged: DataFrame, support: float = 0.01, confidence: float = 0.8, sample: int = 50_000,
+         most_tokens: int = 12, least_urls: int = 5) -> TokenRules:
     """Learn from columns ``host``, ``path`` and ``verdict``.
 
-    Mines about ``sample`` distinct sets of at most ``most_tokens`` tokens, so
-    repeated urls count once and a url of many parts can't multiply the rules.
+    Mines about ``sample`` distinct sets of tokens, so repeated urls count once.  A
+    rule needs the share ``support`` of them and at least ``least_urls``.  Of a url's
+    tokens, the ``most_tokens`` that tell most about the verdict take part, wherever
+    they stand, so a url of many parts can't multiply the rules.
     """
-    sets = judged.select(F.slice(tokens(), 1, most_tokens).alias("own"), "verdict").distinct()
+    sets = judged.select(tokens().alias("own"), "verdict").distinct()
     counts = {r[0]: r[1] for r in sets.groupBy("verdict").count().collect()}
     if not counts:
         return TokenRules()
     usual = max(sorted(counts), key=counts.get)
     share = min(1.0, sample / sum(counts.values()))
     place = F.pmod(F.xxhash64("own"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    baskets = sets.where(place < share).select(
-        F.concat("own", F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
+    sets = sets.where(place < share).persist()
+    n = max(1, sets.count())
+    support = min(1.0, max(support, least_urls / n))
+    telling = telling_tokens(sets, support * n)
+    if not telling:
+        return TokenRules(usual)
+    own = F.slice(F.array_intersect(F.lit(telling), F.col("own")), 1, most_tokens)
+    baskets = sets.select(F.concat(own, F.array(F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     fitted = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
     found = (fitted.associationRules.where(F.get("consequent", F.lit(0)).startswith("verdict:"))
                    .select("antecedent", F.get("consequent", F.lit(0)), "confidence").collect())
+    sets.unpersist()
     # A rule is needless if one with fewer of its tokens is as sure.
     rules: list[tuple[frozenset, str, float]] = []
     by_token = defaultdict(list)
