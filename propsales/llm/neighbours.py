@@ -96,7 +96,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
             vector: str = "embedding") -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row
     of ``queries``: ``query_id``, ``rank`` from 1, ``key`` and ``score``.  A row
-    with the query's own key is left out; equal scores go by key.
+    with the query's own key is left out; equal scores go by key.  Queries that are
+    equal are one query; other rows count as often as they are stored.
 
     Keys are integers.  Null vectors, zeros, and ones with null or non-finite
     components take no part; vectors of different lengths don't meet.  Other
@@ -107,7 +108,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
                   .select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("v"))
                   .withColumn("size", F.size("v")))
 
-    base, asked = rows(vectors), rows(queries)
+    base, asked = rows(vectors), rows(queries).distinct()
     n_rows, n_queries = (max(1, -(-df.count() // most)) for df, most in ((base, ROWS), (asked, QUERIES)))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     deal = lambda n: F.pmod(F.xxhash64("id", "v"), F.lit(n)).cast("int")

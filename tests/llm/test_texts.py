@@ -177,3 +177,21 @@ def test_words_of_the_splitter(text, count):
     import numpy as np
     symbol = tokencount.symbols(tokencount.character_classes(), text + "\n", np.array([len(text)]))
     assert len(tokencount.word_starts(symbol)) == count + 1  # and the break
+
+
+def test_url_rules_come_from_late_tokens_but_not_from_single_urls(spark):
+    deep = "/".join("abcdefghijklmn")
+    rows = [(f"site{i}.org", f"/{deep}/{i % 9}x{'spam' if i % 2 else 'news'}", "block" if i % 2 else "allow")
+            for i in range(40)]
+    rows = [(h, p.replace("x", "/"), v) for h, p, v in rows] + [("once.org", "/only/here", "block")]
+    learned = urls.mine(spark.createDataFrame(rows, "host string, path string, verdict string"))
+    assert learned.verdict(["path:spam"])[0] == "block" and learned.verdict(["path:news"])[0] == "allow"
+    assert not any("path:only" in need for rules in learned.index.values() for need, *_ in rules)
+
+
+def test_a_repeated_query_gets_distinct_neighbours(spark):
+    from propsales.llm import neighbours
+    rows = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(30)], "vec_id long, embedding array<double>")
+    asked = rows.where("vec_id = 3")
+    got = neighbours.nearest(rows.unionByName(asked), asked.unionByName(asked)).collect()
+    assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"])] == list(range(29, 9, -1))
