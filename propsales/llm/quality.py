@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsales.llm.batches import labelled_sample, text_function
+from propsales.operators.relational import sized_broadcast
 
 CHUNK, STEP = 512, 448  # bytes in a chunk, and from one chunk to the next
 WIDTH, STRIDE = 8, 2  # bytes under a filter, and from one place to the next
@@ -126,11 +127,13 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """Learn ``label`` (0 or 1) from whole texts of ``docs``.
 
     Fits on about ``per_label`` texts of each label, and on at most
-    ``sample_bytes`` of text in all.  Returns None when no text has a label.
+    ``sample_bytes`` of text in all.  Repeated rows all count.  Returns None when
+    no text has a label, as in an empty table.
     """
     chosen = labelled_sample(labels.select(key, label).where(f"{label} in (0, 1)"), key, label, per_label)
     size = F.octet_length(text)
-    texts = docs.select(key, text).where(F.col(text).isNotNull()).join(chosen, key)
+    # The chosen keys are few: sent to every task, they leave the texts where they are.
+    texts = docs.select(key, text).where(F.col(text).isNotNull()).join(sized_broadcast(chosen), key)
     share = min(1.0, sample_bytes / max(1, texts.agg(F.sum(size)).first()[0] or 0))
     place = F.pmod(F.xxhash64(F.lit("bytes"), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     rows = sorted((r[0], r[1], r[2]) for r in texts.where(place < share).select(key, text, label).collect())
