@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from propsales.schema import PAYLOAD, SALES_COLUMNS
 
-LINE_KEY = ["snapshot", "line_no"]
+# Copies of one payload that a single row is turned into at a time.
+COPIES = 10_000
 
 
 def ntz_literal(ts) -> Column:
@@ -46,32 +47,26 @@ def reconcile(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per distinct payload present in either input.
 
     Columns: the payload, ``in_feed`` and ``in_table`` flags, ``created`` (the
-    earliest non-NULL stored stamp of that payload), ``n_lines`` (feed lines
-    carrying it) and, when the feed has line keys, ``first_line``: the
-    snapshot and least line number among them.  A feed is one snapshot, so
-    line numbers alone identify its lines.  All aggregates keep fixed-width
-    buffers, so the grouping runs as a hash aggregate.
+    earliest non-NULL stored stamp of that payload) and ``n_lines`` (feed lines
+    carrying it).  A feed with a column ``invalid_line`` (see
+    ``sources.feed.checked_payloads``) also gives ``n_invalid`` and
+    ``first_invalid``, on one row for all invalid lines.  All aggregates keep
+    fixed-width buffers, so the grouping runs as a hash aggregate.
     """
-    keyed = all(c in feed.columns for c in LINE_KEY)
-    no_key = F.lit(None).cast("bigint")
-    stored = sales.select(*PAYLOAD, F.col("created"),
-                          F.lit(0).alias("_feed"), F.lit(1).alias("_table"),
-                          no_key.alias("_snapshot"), no_key.alias("_line"))
+    checked = "invalid_line" in feed.columns
+    invalid = F.col("invalid_line") if checked else F.lit(None).cast("bigint")
+    stored = sales.select(*PAYLOAD, F.col("created"), F.lit(0).alias("_feed"), F.lit(1).alias("_table"),
+                          F.lit(None).cast("bigint").alias("_invalid"))
     fed = feed.select(*PAYLOAD, F.lit(None).cast("timestamp_ntz").alias("created"),
-                      F.lit(1).alias("_feed"), F.lit(0).alias("_table"),
-                      (F.col("snapshot").cast("bigint") if keyed else no_key).alias("_snapshot"),
-                      (F.col("line_no").cast("bigint") if keyed else no_key).alias("_line"))
-    rec = (stored.unionByName(fed)
-                 .groupBy(*PAYLOAD)
-                 .agg((F.max("_feed") == 1).alias("in_feed"),
-                      (F.max("_table") == 1).alias("in_table"),
-                      F.min("created").alias("created"),
-                      F.sum("_feed").cast("bigint").alias("n_lines"),
-                      F.min("_snapshot").alias("_snapshot"),
-                      F.min("_line").alias("_line")))
-    first = F.when(F.col("_line").isNotNull(),
-                   F.struct(F.col("_snapshot").alias("snapshot"), F.col("_line").alias("line_no")))
-    return rec.withColumn("first_line", first).drop("_snapshot", "_line")
+                      invalid.isNull().cast("int").alias("_feed"), F.lit(0).alias("_table"),
+                      invalid.alias("_invalid"))
+    more = [F.count("_invalid").alias("n_invalid"), F.min("_invalid").alias("first_invalid")] if checked else []
+    return (stored.unionByName(fed)
+                  .groupBy(*PAYLOAD)
+                  .agg((F.max("_feed") == 1).alias("in_feed"),
+                       (F.max("_table") == 1).alias("in_table"),
+                       F.min("created").alias("created"),
+                       F.sum("_feed").cast("bigint").alias("n_lines"), *more))
 
 
 def synced(rec: DataFrame, loaded_at) -> DataFrame:
@@ -98,26 +93,25 @@ def removed_rows(sales: DataFrame, feed: DataFrame) -> DataFrame:
     return removed_from(reconcile(sales.select(*SALES_COLUMNS), feed))
 
 
-def added_from(rec: DataFrame, feed: DataFrame) -> DataFrame:
+def added_from(rec: DataFrame) -> DataFrame:
     """Feed rows the table lacks, as a bag difference.
 
     A payload on k feed lines yields k rows when it is not stored and k - 1
-    when it is.  Rather than replicating rows out of one aggregated group (a
-    single hot task for a much repeated payload), the line to drop is named
-    by its unique line key and removed with an anti join on that key.
+    when it is.  A payload of many lines is first split into runs of copies
+    that are dealt to all tasks, so that none has to write them all.
     """
-    drop = (rec.where(F.col("in_table") & F.col("in_feed"))
-               .select(F.col("first_line.snapshot").alias("snapshot"),
-                       F.col("first_line.line_no").alias("line_no")))
-    return feed.join(drop, LINE_KEY, "left_anti").select(*PAYLOAD)
+    n = F.col("n_lines") - F.col("in_table").cast("int")
+    runs = (rec.withColumn("_n", n).where(F.col("_n") > 0)
+               .select(*PAYLOAD, "_n", F.explode(F.sequence(F.lit(0), F.expr(f"(_n - 1) div {COPIES}"))).alias("_run"))
+               .repartition(*PAYLOAD, "_run"))
+    copies = F.least(F.lit(COPIES), F.col("_n") - F.col("_run") * COPIES)
+    return runs.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int")))).select(*PAYLOAD)
 
 
 def added_rows(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """Feed rows the table lacks, keeping repeated feed lines (bag
     difference against the distinct stored payloads)."""
-    if all(c in feed.columns for c in LINE_KEY):
-        return added_from(reconcile(sales.select(*SALES_COLUMNS), feed), feed)
-    return feed.select(*PAYLOAD).exceptAll(distinct_payload(sales))
+    return added_from(reconcile(sales.select(*SALES_COLUMNS), feed))
 
 
 def change_counts_from(rec: DataFrame) -> DataFrame:

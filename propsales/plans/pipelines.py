@@ -12,7 +12,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from propsales.operators import reconcile as R
@@ -23,7 +23,7 @@ from propsales.schema import PAYLOAD, SALES, SALES_COLUMNS
 from propsales.session import fresh_dir
 from propsales.sinks import csvfiles, store
 from propsales.sources.csvfiles import read_headered_csv, read_sales_csv
-from propsales.sources.feed import InvalidFeed, parse_lines, payloads_or_fail, snapshot_lines
+from propsales.sources.feed import InvalidFeed, checked_payloads, parse_lines, snapshot_lines
 from propsales.sources.tables import load, table_path
 
 BACKUP_DAY = dt.date(2026, 11, 1)
@@ -47,16 +47,32 @@ def earliest_notice(manifest: DataFrame, snapshot: int):
     return row["t"]
 
 
+def counted(rec: DataFrame, snapshot: int, allow_empty: bool = False) -> Row:
+    """Rows, additions and removals of a reconciliation with a snapshot, which
+    must have no invalid line and, unless ``allow_empty``, some valid ones."""
+    stats = rec.agg(
+        F.count_if(F.col("in_feed")).alias("n_rows"),
+        F.count_if(F.col("in_feed") & ~F.col("in_table")).alias("n_added"),
+        F.count_if(F.col("in_table") & ~F.col("in_feed")).alias("n_removed"),
+        F.sum("n_invalid").alias("n_invalid"), F.min("first_invalid").alias("first_invalid")).first()
+    if stats["n_invalid"]:
+        raise InvalidFeed(f"snapshot {snapshot} has {stats['n_invalid']} invalid lines, "
+                          f"the first of them line {stats['first_invalid']}")
+    if stats["n_rows"] == 0 and not allow_empty:
+        raise InvalidFeed(f"snapshot {snapshot} has no lines")
+    return stats
+
+
 def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loaded_at,
             allow_empty: bool = False, table: str = "sales") -> RefreshResult:
     """Bring the current sales version in line with one full snapshot and
     publish the result as a new version.
 
-    Every line is validated in the scan that feeds the reconciliation, so one
-    invalid line fails the job before anything is published.  An empty
-    snapshot is refused unless ``allow_empty``.  The reconciliation is kept
-    (memory and disk) between the counts and the write so the inputs are
-    read once; a lost block is simply recomputed.
+    Lines are parsed once: invalid ones are counted by the reconciliation, and a
+    single one fails the job before anything is written.  An empty snapshot is
+    refused unless ``allow_empty``.  The reconciliation is kept (memory and disk)
+    between the counts and the write so the inputs are read once; a lost block is
+    simply recomputed.
     """
     row = store.current(spark, root, table)
     if row is None:
@@ -64,17 +80,11 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loa
         current, version = spark.createDataFrame([], SALES), 1
     else:
         current, version = store.read_current_sales(spark, root, table, row), row["version"] + 1
-    feed = payloads_or_fail(parse_lines(lines))
-    rec = R.reconcile(current, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    rec = R.reconcile(current, checked_payloads(parse_lines(lines))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = rec.agg(
-            F.count_if(F.col("in_feed")).alias("n_rows"),
-            F.count_if(F.col("in_feed") & ~F.col("in_table")).alias("n_added"),
-            F.count_if(F.col("in_table") & ~F.col("in_feed")).alias("n_removed")).first()
-        if stats["n_rows"] == 0 and not allow_empty:
-            raise InvalidFeed(f"snapshot {snapshot} has no lines; refusing to empty the table")
-        version = store.publish_sales(spark, R.synced(rec, loaded_at), root,
-                                      f"snapshot {snapshot}", snapshot, table, version)
+        stats = counted(rec, snapshot, allow_empty)
+        version = store.publish_sales(spark, R.synced(rec, loaded_at), root, f"snapshot {snapshot}", snapshot,
+                                      table, version, stats["n_rows"])
     finally:
         rec.unpersist()
     log.info("snapshot %s published as version %s: %s payloads added, %s removed, %s rows",
@@ -91,19 +101,16 @@ def seed(spark: SparkSession, lookup_lines: DataFrame, lines: DataFrame, root: s
     areas_path = store.version_path(root, "areas", store.next_version(spark, root, "areas"))
     areas.write.mode("errorifexists").parquet(areas_path)
     empty = spark.createDataFrame([], SALES)
-    feed = payloads_or_fail(parse_lines(lines))
-    rec = R.reconcile(empty, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    rec = R.reconcile(empty, checked_payloads(parse_lines(lines))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n = rec.count()
-        if n == 0:
-            raise InvalidFeed(f"snapshot {snapshot} has no lines; nothing to seed")
+        n = counted(rec, snapshot)["n_rows"]
         sales_version = store.next_version(spark, root, "sales")
         sales_path = store.version_path(root, "sales", sales_version)
         store.write_clustered(R.synced(rec, loaded_at), sales_path)
     finally:
         rec.unpersist()
     store.publish(spark, root, "areas", areas_path, "seed")
-    version = store.publish(spark, root, "sales", sales_path, f"seed from snapshot {snapshot}", snapshot)
+    version = store.publish(spark, root, "sales", sales_path, f"seed from snapshot {snapshot}", snapshot, n_rows=n)
     return RefreshResult(version, n, 0, n)
 
 
@@ -186,7 +193,7 @@ def export_change_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = snapshot_payloads(load(spark, tables_dir, "feed_rows"), SNAPSHOT)
     rec = R.reconcile(sales, feed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out = export_change_files(R.added_from(rec, feed), R.removed_from(rec), fresh_dir(spark, "changes"))
+        out = export_change_files(R.added_from(rec), R.removed_from(rec), fresh_dir(spark, "changes"))
     finally:
         rec.unpersist()
     return out

@@ -65,3 +65,10 @@ LOOKUP_LINES = T.StructType([
     T.StructField("line_no", T.LongType(), True),
     T.StructField("line", T.StringType(), True),
 ])
+
+# Sales typed in by hand from paper records.
+KEYED_SALES = T.StructType(
+    [T.StructField("entry_no", T.LongType(), True)]
+    + [T.StructField(c, _type_of(c), True) for c in ("price", "transaction_date", "postcode", "building_1",
+                                                     "building_2", "street", "city")]
+)

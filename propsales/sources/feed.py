@@ -34,24 +34,6 @@ def read_landed(spark: SparkSession, path: str, snapshot: int) -> DataFrame:
                        F.col("value").alias("line"))
 
 
-# Inputs read in at most this many partitions (one small file, say) are
-# spread over all cores before parsing, which is CPU-bound.
-FEW_PARTITIONS = 16
-
-
-def spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over every core when the scan yields only a handful of
-    partitions.  Anything larger already arrives in many partitions and is
-    left alone, so no big input is shuffled just to be parsed."""
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    n = lines.rdd.getNumPartitions()
-    if n <= FEW_PARTITIONS and n < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed payload and a rejection ``reason``.
 
@@ -60,7 +42,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     meaningful.
     """
     keys = [c for c in ("snapshot", "line_no") if c in lines.columns]
-    staged = with_fields(spread(lines.select(*keys, "line")))
+    staged = with_fields(lines.select(*keys, "line"))
     return staged.select(*keys, "line", *typed_payload(), rejection_reason().alias("reason"))
 
 
@@ -105,6 +87,18 @@ def payloads_or_fail(parsed: DataFrame) -> DataFrame:
     return parsed.select(_rows_where(F.col("reason").isNull(), PAYLOAD, failure))
 
 
+def checked_payloads(parsed: DataFrame) -> DataFrame:
+    """Every line's payload and ``invalid_line``: NULL for a valid line; the line
+    number of an invalid one, whose payload is all NULL.
+
+    Lets one pass over the lines load a snapshot and find out whether it may be
+    loaded at all.
+    """
+    valid = F.col("reason").isNull()
+    return parsed.select(*[F.when(valid, F.col(c)).alias(c) for c in PAYLOAD],
+                         F.when(~valid, F.coalesce("line_no", F.lit(-1))).alias("invalid_line"))
+
+
 def snapshot_lines(feed_rows: DataFrame, snapshot: int) -> DataFrame:
     """The lines of one snapshot from a table of landed lines."""
     return feed_rows.where(F.col("snapshot") == F.lit(snapshot).cast("bigint"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from propsales.schema import AREAS, FEED_LINES, LOOKUP_LINES, MANIFEST, SALES
+from propsales.schema import AREAS, FEED_LINES, KEYED_SALES, LOOKUP_LINES, MANIFEST, SALES
 
 # Table name -> schema for the tables a deployment keeps side by side.
 KNOWN_TABLES: dict[str, StructType] = {
@@ -18,6 +18,7 @@ KNOWN_TABLES: dict[str, StructType] = {
     "feed_rows": FEED_LINES,
     "outcode_file": LOOKUP_LINES,
     "snapshot_manifest": MANIFEST,
+    "keyed_sales": KEYED_SALES,
 }
 
 
@@ -36,9 +37,3 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One of the known tables from a folder holding ``<name>.parquet``."""
     return read_table(spark, table_path(tables_dir, name), KNOWN_TABLES.get(name))
-
-
-def register_views(spark: SparkSession, tables_dir: str, names=None) -> None:
-    """Expose known tables to ``spark.sql`` under their own names."""
-    for name in names or KNOWN_TABLES:
-        load(spark, tables_dir, name).createOrReplaceTempView(name)

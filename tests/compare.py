@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["sold_homes", "feed_rows", "outcodes", "outcode_file", "snapshot_manifest"]
+TABLES = ["sold_homes", "feed_rows", "outcodes", "outcode_file", "snapshot_manifest", "keyed_sales"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from propsales.plans import analytics, changes, feedchecks, quality, reports, resales
+from propsales.plans import addresses, analytics, changes, comparables, feedchecks, quality, reports, resales
 from tests.compare import as_bag, duck, normalise, sql_rows
 
 # (report job, check SQL, whether row order is part of the result)
@@ -63,6 +63,11 @@ CASES = {
     "column_null_profile": (quality.column_null_profile_job, quality.COLUMN_NULL_PROFILE_SQL, False),
     "price_outliers_by_outcode": (quality.price_outliers_by_outcode_job,
                                   quality.PRICE_OUTLIERS_BY_OUTCODE_SQL, False),
+    "comparable_sales": (comparables.comparable_sales_job, comparables.COMPARABLE_SALES_SQL, False),
+    "standardise_addresses": (addresses.standardise_addresses_job, addresses.STANDARDISE_ADDRESSES_SQL, False),
+    "address_variants_by_street": (addresses.address_variants_by_street_job,
+                                   addresses.ADDRESS_VARIANTS_BY_STREET_SQL, False),
+    "property_register": (addresses.property_register_job, addresses.PROPERTY_REGISTER_SQL, False),
     "repeat_sales_pairs": (resales.repeat_sales_pairs_job, resales.REPEAT_SALES_PAIRS_SQL, False),
 }
 
