@@ -47,8 +47,8 @@ def reconcile(sales: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per distinct payload present in either input.
 
     Columns: the payload, ``in_feed`` and ``in_table`` flags, ``created`` (the
-    earliest non-NULL stored stamp of that payload) and ``n_lines`` (feed lines
-    carrying it).  A feed with a column ``invalid_line`` (see
+    earliest non-NULL stored stamp of that payload), ``n_lines`` and ``n_stored``
+    (feed lines and stored rows carrying it).  A feed with a column ``invalid_line`` (see
     ``sources.feed.checked_payloads``) also gives ``n_invalid`` and
     ``first_invalid``, on one row for all invalid lines.  All aggregates keep
     fixed-width buffers, so the grouping runs as a hash aggregate.
@@ -66,7 +66,8 @@ def reconcile(sales: DataFrame, feed: DataFrame) -> DataFrame:
                   .agg((F.max("_feed") == 1).alias("in_feed"),
                        (F.max("_table") == 1).alias("in_table"),
                        F.min("created").alias("created"),
-                       F.sum("_feed").cast("bigint").alias("n_lines"), *more))
+                       F.sum("_feed").cast("bigint").alias("n_lines"),
+                       F.sum("_table").cast("bigint").alias("n_stored"), *more))
 
 
 def synced(rec: DataFrame, loaded_at) -> DataFrame:
@@ -77,6 +78,13 @@ def synced(rec: DataFrame, loaded_at) -> DataFrame:
     return rec.where(F.col("in_feed")).select(F.col("id"), created.alias("created"), *PAYLOAD[1:])
 
 
+def row_changes(rec: DataFrame) -> DataFrame:
+    """Payloads that the synced table has on more or fewer rows than the table
+    before, with ``times``, the difference."""
+    times = F.col("in_feed").cast("bigint") - F.col("n_stored")
+    return rec.select(*PAYLOAD, times.alias("times")).where("times <> 0")
+
+
 def sync(sales: DataFrame, feed: DataFrame, loaded_at) -> DataFrame:
     """Stored table in line with a full snapshot (see ``synced``)."""
     return synced(reconcile(sales.select(*SALES_COLUMNS), feed), loaded_at)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from propsales.functions.addresses import CLEANED, plain, standard_postcode, standard_street
+from propsales.functions.addresses import CLEANED, standard_postcode, standard_street
 from propsales.schema import SALES, SALES_COLUMNS
 from propsales.session import fresh_dir
 from propsales.sources.tables import load
@@ -63,6 +63,13 @@ def street_variants(*tables: DataFrame) -> DataFrame:
 PROPERTY = ["postcode", "building_1", "building_2", "street"]
 
 
+def with_home(table: DataFrame, *columns: str) -> DataFrame:
+    """Rows with their cleaned postcode, building and street, a missing value being
+    an empty one."""
+    part = lambda name: F.coalesce(CLEANED[name](name), F.lit("")).alias(name)
+    return table.select(*map(part, PROPERTY), *columns)
+
+
 def property_register(stored: DataFrame, keyed: DataFrame) -> DataFrame:
     """One row per property with its distinct sales in the order of their dates,
     from stored sales and those typed in by hand.
@@ -72,17 +79,37 @@ def property_register(stored: DataFrame, keyed: DataFrame) -> DataFrame:
     left out.  ``n_keyed_only`` counts the sales that only ``keyed`` has.  Copies of
     a sale are collapsed before they are shuffled.
     """
-    def sales(table: DataFrame, held: int) -> DataFrame:
-        part = lambda name, spell: F.coalesce(spell(name), F.lit("")).alias(name)
-        return table.where(F.col("transaction_date").isNotNull() & F.col("price").isNotNull()).select(
-            part("postcode", standard_postcode), part("building_1", plain), part("building_2", plain),
-            part("street", standard_street), "transaction_date", "price", F.lit(held).alias("_held"))
+    sale = ["transaction_date", "price"]
+    every = (with_home(stored, *sale).withColumn("_held", F.lit(1))
+             .unionByName(with_home(keyed, *sale).withColumn("_held", F.lit(0)))
+             .where((F.col("postcode") != "") & F.col("transaction_date").isNotNull() & F.col("price").isNotNull())
+             .groupBy(*PROPERTY, *sale).agg(F.max("_held").alias("_held")))
+    return every.groupBy(*PROPERTY).agg(F.sort_array(F.collect_list(F.struct(*sale))).alias("sales"),
+                                        F.count_if(F.col("_held") == 0).alias("n_keyed_only"))
+
+
+def keyed_sales_check(keyed: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the stored sales say about every sale typed in by hand, and the least
+    entry of the same sale.
+
+    ``status`` is ``incomplete`` without a postcode, date or price; ``unknown_home``
+    if nothing is stored of the home; ``stored`` if the sale is; ``price_differs`` if
+    the home was sold on that day at another price or none; else ``new``.
+    """
+    day, sale = [*PROPERTY, "transaction_date"], [*PROPERTY, "transaction_date", "price"]
+    entries = with_home(keyed, "transaction_date", "price", "entry_no")
+    complete = (F.col("postcode") != "") & F.col("transaction_date").isNotNull() & F.col("price").isNotNull()
+    held = with_home(stored, "transaction_date", "price").distinct()
+    out = entries.join(entries.where(complete).groupBy(*sale).agg(F.min("entry_no").alias("same_as")), sale, "left")
+    for name, keys in (("_home", PROPERTY), ("_day", day), ("_sale", sale)):
+        out = out.join(held.select(*keys).distinct().withColumn(name, F.lit(True)), keys, "left")
+    status = (F.when(~complete, "incomplete").when(F.col("_home").isNull(), "unknown_home")
+               .when(F.col("_sale"), "stored").when(F.col("_day"), "price_differs").otherwise("new"))
+    return out.select("entry_no", status.alias("status"), "same_as")
 
-    every = (sales(stored, 1).unionByName(sales(keyed, 0)).where(F.col("postcode") != "")
-             .groupBy(*PROPERTY, "transaction_date", "price").agg(F.max("_held").alias("_held")))
-    return every.groupBy(*PROPERTY).agg(
-        F.sort_array(F.collect_list(F.struct("transaction_date", "price"))).alias("sales"),
-        F.count_if(F.col("_held") == 0).alias("n_keyed_only"))
+
+def check_keyed_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return keyed_sales_check(load(spark, tables_dir, "keyed_sales"), load(spark, tables_dir, "sold_homes"))
 
 
 def standardise_addresses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,3 +177,18 @@ SELECT postcode, building_1, building_2, street,
        count(*) FILTER (WHERE stored = 0) AS n_keyed_only
 FROM one GROUP BY ALL
 """
+
+_HOME = f"""{_POSTCODE} AS p, coalesce({_plain_sql('building_1')}, '') AS b1, coalesce({_plain_sql('building_2')}, '') AS b2,
+  coalesce({_STREET}, '') AS s, transaction_date AS d, price"""
+
+CHECK_KEYED_SALES_SQL = f"""
+WITH k AS (SELECT entry_no, {_HOME} FROM keyed_sales), h AS (SELECT DISTINCT {_HOME} FROM sold_homes)
+SELECT entry_no,
+  CASE WHEN coalesce(p, '') = '' OR d IS NULL OR price IS NULL THEN 'incomplete'
+       WHEN NOT EXISTS (SELECT 1 FROM h WHERE (h.p, h.b1, h.b2, h.s) = (k.p, k.b1, k.b2, k.s)) THEN 'unknown_home'
+       WHEN EXISTS (SELECT 1 FROM h WHERE (h.p, h.b1, h.b2, h.s, h.d, h.price) = (k.p, k.b1, k.b2, k.s, k.d, k.price)) THEN 'stored'
+       WHEN EXISTS (SELECT 1 FROM h WHERE (h.p, h.b1, h.b2, h.s, h.d) = (k.p, k.b1, k.b2, k.s, k.d)) THEN 'price_differs'
+       ELSE 'new' END AS status,
+  CASE WHEN p <> '' AND d IS NOT NULL AND price IS NOT NULL THEN min(entry_no) OVER (PARTITION BY p, b1, b2, s, d, price) END AS same_as
+FROM k
+"""

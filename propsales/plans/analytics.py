@@ -23,6 +23,35 @@ from propsales.sources.tables import load
 RADIUS_KM = 10.0
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 20261101
+FIRST_FULL_MONTH = "2015-07-01"  # the month after the first load
+
+
+def completed_counts(sales: DataFrame, since=FIRST_FULL_MONTH, months: int = 12) -> DataFrame:
+    """Sales per month, and how many there will be once late ones are registered.
+
+    Growth from one month after the sale to the next is measured on all months that
+    are old enough, and applied to those that aren't.  Sales are counted by month of
+    sale and of load first; the rest works on these few counts.
+    """
+    created = F.col("created").cast("date")
+    counts = (sales.where(F.col("created").isNotNull() & (F.col("transaction_date") >= F.lit(since).cast("date")))
+                   .groupBy(month_index().alias("m"), month_index(created).alias("c"), month_start().alias("month_start"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+    newest = counts.agg(F.max("c")).first()[0]
+    steps = (counts.select("m", "c", "n", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("k"))
+                   .where(F.col("m") + F.col("k") + 1 <= F.lit(newest)))
+    upto = lambda k: F.sum(F.when(F.col("c") <= F.col("m") + k, F.col("n")).otherwise(0))
+    growth = steps.groupBy("k").agg(upto(F.col("k")).alias("before"), upto(F.col("k") + 1).alias("after"))
+    factor = F.when(F.col("before") > 0, F.col("after") / F.col("before")).otherwise(1.0)
+    growth = F.broadcast(growth.select("k", factor.alias("growth")))  # one row per step
+    by_month = counts.groupBy("m", "month_start").agg(F.sum("n").alias("n_loaded"))
+    return (by_month.join(growth, F.col("k") >= F.lit(newest) - F.col("m"), "left").groupBy("month_start", "n_loaded")
+                    .agg(F.coalesce(F.product("growth"), F.lit(1.0)).alias("growth"))
+                    .select("month_start", "n_loaded", (F.col("n_loaded") * F.col("growth")).alias("n_expected")))
+
+
+def complete_recent_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return completed_counts(load(spark, tables_dir, "sold_homes"))
 
 
 def new_build_premium_by_city_year(sales: DataFrame) -> DataFrame:
@@ -435,3 +464,16 @@ SELECT county, {_MONTH} AS month_start, count(price) AS n_priced,
        CAST(quantile_cont(price, 0.5) AS DOUBLE) AS median_price
 FROM sold_homes WHERE price IS NOT NULL GROUP BY 1, 2
 """
+
+COMPLETE_RECENT_COUNTS_SQL = """
+WITH r AS (SELECT date_trunc('month', transaction_date)::DATE AS month_start,
+                  year(transaction_date) * 12 + month(transaction_date) AS m, year(created) * 12 + month(created) AS c
+           FROM sold_homes WHERE created IS NOT NULL AND transaction_date >= DATE '2015-07-01'),
+newest AS (SELECT max(c) AS l FROM r),
+g AS (SELECT k, CASE WHEN count(*) FILTER (WHERE c <= m + k) > 0
+                     THEN count(*) FILTER (WHERE c <= m + k + 1) / count(*) FILTER (WHERE c <= m + k) ELSE 1 END AS growth
+      FROM r, newest, range(12) t(k) WHERE m + k + 1 <= l GROUP BY 1)
+SELECT month_start, n AS n_loaded,
+       n * coalesce((SELECT product(growth) FROM g WHERE k >= l - m), 1) AS n_expected
+FROM (SELECT month_start, m, count(*) AS n FROM r GROUP BY ALL), newest
+"""

@@ -64,7 +64,7 @@ def counted(rec: DataFrame, snapshot: int, allow_empty: bool = False) -> Row:
 
 
 def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loaded_at,
-            allow_empty: bool = False, table: str = "sales") -> RefreshResult:
+            allow_empty: bool = False, table: str = "sales", keep_changes: bool = False) -> RefreshResult:
     """Bring the current sales version in line with one full snapshot and
     publish the result as a new version.
 
@@ -73,6 +73,10 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loa
     refused unless ``allow_empty``.  The reconciliation is kept (memory and disk)
     between the counts and the write so the inputs are read once; a lost block is
     simply recomputed.
+
+    With ``keep_changes``, what the new version changes is published too, as a
+    version of ``<table>_changes`` whose snapshot is the number of the sales version,
+    for jobs that would otherwise have to read whole versions.
     """
     row = store.current(spark, root, table)
     if row is None:
@@ -83,6 +87,8 @@ def refresh(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loa
     rec = R.reconcile(current, checked_payloads(parse_lines(lines))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = counted(rec, snapshot, allow_empty)
+        if keep_changes:
+            store.publish_rows(spark, R.row_changes(rec), root, f"{table}_changes", f"snapshot {snapshot}", version)
         version = store.publish_sales(spark, R.synced(rec, loaded_at), root, f"snapshot {snapshot}", snapshot,
                                       table, version, stats["n_rows"])
     finally:

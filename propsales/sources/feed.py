@@ -34,6 +34,17 @@ def read_landed(spark: SparkSession, path: str, snapshot: int) -> DataFrame:
                        F.col("value").alias("line"))
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines of fewer files than there are cores, dealt to all of them.
+
+    A Parquet file may hold all its lines in one block, which a single task has to
+    read, and parsing takes far longer than reading.  A table of many files, as
+    large ones are, is parsed where it is read.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if lines.isStreaming or len(lines.inputFiles()) >= cores else lines.repartition(cores)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed payload and a rejection ``reason``.
 
@@ -42,7 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     meaningful.
     """
     keys = [c for c in ("snapshot", "line_no") if c in lines.columns]
-    staged = with_fields(lines.select(*keys, "line"))
+    staged = with_fields(spread(lines.select(*keys, "line")))
     return staged.select(*keys, "line", *typed_payload(), rejection_reason().alias("reason"))
 
 

@@ -64,6 +64,9 @@ CASES = {
     "price_outliers_by_outcode": (quality.price_outliers_by_outcode_job,
                                   quality.PRICE_OUTLIERS_BY_OUTCODE_SQL, False),
     "comparable_sales": (comparables.comparable_sales_job, comparables.COMPARABLE_SALES_SQL, False),
+    "revalue_homes": (comparables.revalue_homes_job, comparables.REVALUE_HOMES_SQL, False),
+    "check_keyed_sales": (addresses.check_keyed_sales_job, addresses.CHECK_KEYED_SALES_SQL, False),
+    "complete_recent_counts": (analytics.complete_recent_counts_job, analytics.COMPLETE_RECENT_COUNTS_SQL, False),
     "standardise_addresses": (addresses.standardise_addresses_job, addresses.STANDARDISE_ADDRESSES_SQL, False),
     "address_variants_by_street": (addresses.address_variants_by_street_job,
                                    addresses.ADDRESS_VARIANTS_BY_STREET_SQL, False),
