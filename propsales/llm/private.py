@@ -6,8 +6,9 @@ generators propose every span that could be one of the four, overlapping ones
 included.  Gradient-boosted trees, trained by Spark, judge each proposal by its
 format and surroundings.  They learn from the pattern's own spans (right) and
 from proposals that only overlap those or sit inside a longer token (wrong), so
-they also know a card with a mistyped digit or an address written "name (at)
-host".  The score that counts is set on labelled proposals kept from training.
+what they add has the usual form but fails a pattern's check: an unbroken card
+number with a wrong digit, or an IP address with a part above 255.  Each kind has
+its own limit, set on labelled proposals kept from training.
 
 Null and empty texts have no spans.  Offsets are code points, ends exclusive.
 """
@@ -15,7 +16,9 @@ Null and empty texts have no spans.  Offsets are code points, ends exclusive.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from bisect import bisect_left
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +49,7 @@ HOST_AFTER = re.compile(r"[\w-]{1,63}(?:(?:\.|\s?[(\[]\s?dot\s?[)\]]\s?)[\w-]{1,
 CUES = re.compile("mail|contact|phone|call|tel|mobil|card|visa|pay|ip|server|host", re.IGNORECASE)
 
 Span = tuple[int, int, int]  # start, kind, end
+TOGETHER = 10_000  # proposals that are judged at once
 
 
 def luhn(digits: str) -> bool:
@@ -79,6 +83,19 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
+class Overlaps:
+    """Answers quickly whether any of some spans overlaps another one."""
+
+    def __init__(self, spans: list[Span]):
+        spans = sorted(spans)
+        self.starts = [start for start, _, _ in spans]
+        self.reach = list(accumulate((end for _, _, end in spans), max))
+
+    def __call__(self, span: Span) -> bool:
+        before = bisect_left(self.starts, span[2])
+        return before > 0 and self.reach[before - 1] > span[0]
+
+
 def proposals(text: str) -> list[Span]:
     """Every span that could be personal data: addresses with an at sign in
     some form, and runs of digit groups with 7 to 19 digits."""
@@ -93,7 +110,7 @@ def proposals(text: str) -> list[Span]:
         first = start - (text[start - 1:start] in ("+", "("))
         first -= first < start and text[first - 1:first] == "+"
         digits = 0
-        for j in range(i, min(i + 8, len(groups))):
+        for j in range(i, len(groups)):
             a, b = groups[j]
             if j > i and not LINKS.fullmatch(text, groups[j - 1][1], a):
                 break
@@ -130,11 +147,11 @@ def features(text: str, span: Span) -> list[float]:
 def examples(text: str | None) -> list[list[float]]:
     """Labelled proposals of a text: the label, then the features."""
     known = pattern_spans(text) if text else []
-    taken, out = set(known), []
+    taken, overlaps, out = set(known), Overlaps(known), []
     for span in proposals(text) if text else ():
         start, _, end = span
         inside = text[start - 1:start].isalnum() or text[end:end + 1].isalnum()
-        if span in taken or inside or any(a < end and start < b for a, _, b in known):
+        if span in taken or inside or overlaps(span):
             out.append([float(span in taken), *features(text, span)])
     return out
 
@@ -150,7 +167,7 @@ class Trees:
     value: np.ndarray
     weights: np.ndarray
     depth: int
-    threshold: float = 1.0
+    threshold: np.ndarray = field(default_factory=lambda: np.ones(len(KINDS)))  # of each kind
 
     @classmethod
     def of(cls, model) -> "Trees":
@@ -183,8 +200,8 @@ class Trees:
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs: int = 20_000,
           sample_examples: int = 100_000, trees: int = 12, precision: float = 0.98) -> Trees | None:
     """Fit the trees on the proposals of about ``sample_docs`` texts and set
-    the threshold at the lowest score from which the given share of kept-back
-    proposals is right.  Returns None without examples of both kinds.
+    each kind's threshold at the lowest score from which the given share of its
+    kept-back proposals is right.  Returns None without right and wrong examples.
 
     About ``sample_examples`` proposals come to the driver at most, about 1 KB
     each, however long the texts are."""
@@ -206,24 +223,32 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", sample_docs:
     frame = frame.select("label", array_to_vector("x").alias("features")).coalesce(1)
     fitted = Trees.of(GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.3, seed=7).fit(frame))
     score = fitted.scores(np.array([r[1] for r in kept_back]))
-    order = np.argsort(-score, kind="stable")
-    right = np.cumsum(np.array([r[0] for r in kept_back])[order]) / np.arange(1, len(order) + 1)
-    good = np.flatnonzero(right >= precision)
-    if len(good):
-        fitted.threshold = max(0.5, float(score[order][good[-1]]))
+    label, kind = (np.array(column) for column in zip(*((r[0], r[1][0]) for r in kept_back)))
+    for k in range(len(KINDS)):
+        own = np.flatnonzero(kind == k)
+        own = own[np.argsort(-score[own], kind="stable")]
+        good = np.flatnonzero(np.cumsum(label[own]) >= precision * np.arange(1, len(own) + 1))
+        if len(good):
+            fitted.threshold[k] = max(0.5, score[own[good[-1]]])
     return fitted
 
 
 def all_spans(text: str, known: list[Span], model: Trees | None) -> list[Span]:
     """The pattern's spans and the best of the proposals that don't overlap."""
-    free = [p for p in proposals(text) if not any(a < p[2] and p[0] < b for a, _, b in known)] if model else []
+    overlaps = Overlaps(known)
+    free = [p for p in proposals(text) if not overlaps(p)] if model else []
     if not free:
         return known
-    score = model.scores(np.array([features(text, p) for p in free]))
-    chosen = []
-    for i in sorted(np.flatnonzero(score >= model.threshold), key=lambda i: (-score[i], free[i][0] - free[i][2])):
-        if not any(a < free[i][2] and free[i][0] < b for a, _, b in chosen):
-            chosen.append(free[i])
+    score, chosen = np.zeros(len(free)), []  # the latter sorted, none of them overlapping
+    for first in range(0, len(free), TOGETHER):
+        some = free[first:first + TOGETHER]
+        score[first:first + TOGETHER] = model.scores(np.array([features(text, p) for p in some]))
+    sure = np.flatnonzero(score >= model.threshold[[kind for _, kind, _ in free]])
+    for i in sorted(sure, key=lambda i: (-score[i], free[i][0] - free[i][2])):
+        start, _, end = free[i]
+        at = bisect_left(chosen, (end,))
+        if not at or chosen[at - 1][2] <= start:
+            chosen.insert(at, free[i])
     return sorted([*known, *chosen])
 
 
