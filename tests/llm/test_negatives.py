@@ -49,7 +49,7 @@ def test_summaries_bound_the_score_and_rule_rows_out():
         exact, middle, apart = vectors @ vectors.T, mean @ mean.T, deviation @ deviation.T
         assert (np.abs(exact - middle) <= apart + 1e-3).all()
         left = negatives.in_reach(middle[0] - apart[0], middle[0] + apart[0], [(-np.inf, np.inf)], 5)
-        assert left[np.argsort(-exact[0])[:5]].all()
+        assert left[np.argsort(-exact[0])[:5]].all() and (left.sum() < 20 or segments == 7)
     assert negatives.in_reach(*(s * deviation[0] for s in (-1, 1)), [(1e9, 1e10)], 1).sum() == 0
 
 
