@@ -18,6 +18,7 @@ from pyspark.sql.types import TimestampNTZType
 from propsales.schema import PAYLOAD
 
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+PLACE_BITS = 33  # of a row id
 
 
 def value_text(df: DataFrame, name: str) -> Column:
@@ -99,22 +100,21 @@ def sorted_lines(df: DataFrame) -> DataFrame:
     """Distinct feed lines of the payloads in UTF-8 byte order, with their
     1-based position.
 
-    The global order comes from a range-partitioned sort; positions are
-    partition offsets (one small aggregate) plus a row number within each
-    sorted partition, so no single task ever holds all lines.  The range
-    split is checkpointed first, so both uses see the same partitions even
-    if a task is retried.
+    The global order comes from a range-partitioned sort.  A line's position is its
+    place in its sorted partition, which Spark's row ids carry, plus the size of the
+    partitions before (one small aggregate), so lines are shuffled once and no task
+    ever holds them all.  The numbered lines are checkpointed, so positions stay the
+    same even if a task is retried.
     """
     lines = df.select(feed_line(df).alias("line")).distinct()
     key = F.col("line").cast("binary")
-    part = (lines.repartitionByRange(key)
-                 .withColumn("_part", F.spark_partition_id())
-                 .checkpoint(eager=True))
-    within = part.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("_part").orderBy(key)))
-    sizes = part.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-    return (within.join(F.broadcast(offsets.select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))),
-                        "_part")
-                  .select((F.col("_offset") + F.col("_rank")).cast("bigint").alias("position"), "line"))
+    numbered = (lines.repartitionByRange(key).sortWithinPartitions(key)
+                     .withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True))
+    # A row id is the partition's number and, in the lower bits, the row's place in it.
+    numbered = numbered.select("line", F.shiftright("_id", PLACE_BITS).alias("_part"),
+                               F.col("_id").bitwiseAND((1 << PLACE_BITS) - 1).alias("_place"))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = F.broadcast(sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before")))  # a row per partition
+    return numbered.join(offsets, "_part").select(
+        (F.col("_before") + F.col("_place") + 1).cast("bigint").alias("position"), "line")
