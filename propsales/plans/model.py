@@ -1,43 +1,45 @@
 """An additive log-price model fitted with grouped aggregations.
 
-log(price) = mean + year effect + property-kind effect (type, new build,
-tenure) + outward-code effect + city effect.  Each effect is the mean
-residual of its group shrunk towards zero (``SHRINK`` pseudo-rows), fitted
-in sequence.  The year effect for the predicted year continues a straight
-line fitted through the last six training years' effects.  Every step is a grouping over the training
-rows joined back on a small effect table; only a handful of scalars reach
-the driver.
+log(price) = year's mean + property-kind effect (type, new build, tenure) +
+outward-code effect + city effect.  Each effect is the mean residual of its
+group shrunk towards zero (``SHRINK`` pseudo-rows), fitted in sequence.  The
+mean for the predicted year continues a straight line fitted through the last
+six training years' means.  The training rows are read once, into counts and
+sums per year, kind, code and city; every effect is fitted to these.  Only the
+yearly means reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import add, and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from propsales.functions.columns import outward_code, sale_year
+from propsales.operators.relational import sized_broadcast
+from propsales.session import shared_root
 from propsales.sources.tables import load
 
 SHRINK = 5.0
 TREND_YEARS = 6
 KIND = ["type", "new_build", "estate_type"]
+EFFECTS = [(KIND, "_kind"), (["_oc"], "_area"), (["city"], "_city")]  # in the order of fitting
 CUTOFF = dt.date(2026, 1, 1)
 
 
-def _effect(df: DataFrame, keys: list[str], resid: str, name: str) -> DataFrame:
+def _effect(cells: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Shrunken mean residual per group, keyed by ``_key0``, ``_key1``, ..."""
-    effect = df.groupBy(*keys).agg((F.sum(resid) / (F.count(F.lit(1)) + F.lit(SHRINK))).alias(name))
-    return effect.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], name)
+    effect = cells.groupBy(*keys).agg((F.sum("_r") / (F.sum("_n") + F.lit(SHRINK))).alias(name))
+    return sized_broadcast(effect.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], name))
 
 
 def _join_effect(df: DataFrame, effect: DataFrame, keys: list[str], name: str) -> DataFrame:
     """Add a group effect to every row (0 for groups without one); keys
     compare NULL-safely, so NULL is a group of its own."""
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_key{i}"))
-        cond = c if cond is None else cond & c
+    cond = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)))
     joined = df.join(effect, cond, "left")
     return joined.select(*df.columns, F.coalesce(F.col(name), F.lit(0.0)).alias(name))
 
@@ -61,28 +63,25 @@ def price_model(sales: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
                  .select("id", "transaction_date", "price", "type", "new_build", "estate_type", "city",
                          outward_code().alias("_oc"), sale_year().alias("_yr"),
                          F.ln(F.col("price").cast("double")).alias("_y")))
-    train = base.where(F.col("transaction_date") < F.lit(cutoff))
     test = base.where(F.col("_yr") == cutoff.year)
+    shared_root(sales.sparkSession)  # sets a checkpoint folder in a local session
+    cells = (base.where(F.col("transaction_date") < F.lit(cutoff)).groupBy("_yr", *KIND, "_oc", "city")
+                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_s")).checkpoint())
 
-    years = {r["_yr"]: r["_t"] for r in train.groupBy("_yr").agg(F.avg("_y").alias("_t")).collect()}
+    years = {r["_yr"]: r["_t"] for r in
+             cells.groupBy("_yr").agg((F.sum("_s") / F.sum("_n")).alias("_t")).collect()}
     if not years:
         return test.select("id", "transaction_date", "price",
                            F.lit(None).cast("double").alias("predicted_price"))
-    target_t = _extrapolate(years, cutoff.year)
     year_map = F.create_map(*[x for y, t in years.items() for x in (F.lit(y), F.lit(t))])
 
-    z = train.withColumn("_r", F.col("_y") - year_map[F.col("_yr")])
-    mean = z.agg(F.avg("_r")).first()[0]
-    z = z.withColumn("_r", F.col("_r") - F.lit(mean))
-    kind = _effect(z, KIND, "_r", "_kind")
-    z = _join_effect(z, kind, KIND, "_kind").withColumn("_r", F.col("_r") - F.col("_kind"))
-    area = _effect(z, ["_oc"], "_r", "_area")
-    z = _join_effect(z, area, ["_oc"], "_area").withColumn("_r", F.col("_r") - F.col("_area"))
-    city = _effect(z, ["city"], "_r", "_city")
-
-    scored = _join_effect(_join_effect(_join_effect(test, kind, KIND, "_kind"), area, ["_oc"], "_area"),
-                          city, ["city"], "_city")
-    log_pred = F.lit(mean + target_t) + F.col("_kind") + F.col("_area") + F.col("_city")
+    rest = cells.withColumn("_r", F.col("_s") - F.col("_n") * year_map[F.col("_yr")])
+    scored = test
+    for keys, name in EFFECTS:
+        effect = _effect(rest, keys, name)
+        rest = _join_effect(rest, effect, keys, name).withColumn("_r", F.col("_r") - F.col("_n") * F.col(name))
+        scored = _join_effect(scored, effect, keys, name)
+    log_pred = reduce(add, (F.col(name) for _, name in EFFECTS), F.lit(_extrapolate(years, cutoff.year)))
     return scored.select("id", "transaction_date", "price", F.exp(log_pred).alias("predicted_price"))
 
 

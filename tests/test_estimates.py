@@ -3,6 +3,8 @@ brute-force computations and held-out accuracy."""
 
 from __future__ import annotations
 
+import collections
+import datetime as dt
 import math
 import statistics
 
@@ -109,6 +111,31 @@ def test_price_model_beats_area_median(spark, tables_dir):
     assert ours <= 0.95 * baseline
 
 
+def test_price_model_equals_effects_fitted_row_by_row(spark):
+    # Made-up sales: two codes, two cities, missing values and repeated rows.
+    rows = [(f"{i}", dt.date(2020 + i % 7, 1 + i % 12, 1), 100_000 + 7_919 * (i * i % 83), "DFS"[i % 3], "YN"[i % 2],
+             None if i % 11 == 0 else "F", ["SW8 1AA", "N1 2BB", None][i * i % 5 % 3], ["LONDON", "YORK", None][i % 5 % 3])
+            for i in range(210)] * 2
+    sales = spark.createDataFrame(rows, "id string, transaction_date date, price int, type string, new_build string, "
+                                        "estate_type string, postcode string, city string")
+    code = lambda r: r[6] and r[6].split()[0]
+    train = [r for r in rows if r[1].year < 2026]
+    years = {y: statistics.mean(math.log(r[2]) for r in train if r[1].year == y) for y in range(2020, 2026)}
+    line = np.polyfit(list(years), list(years.values()), 1)
+    rest = [math.log(r[2]) - years[r[1].year] for r in train]
+    want = {r[0]: np.polyval(line, 2026) for r in rows if r[1].year == 2026}
+    for group in (lambda r: r[3:6], code, lambda r: r[7]):
+        of = collections.defaultdict(list)
+        for r, left in zip(train, rest):
+            of[group(r)].append(left)
+        effect = {k: sum(v) / (len(v) + model.SHRINK) for k, v in of.items()}
+        rest = [left - effect[group(r)] for r, left in zip(train, rest)]
+        want |= {r[0]: want[r[0]] + effect.get(group(r), 0) for r in rows[:210] if r[0] in want}
+    got = model.price_model(sales).collect()
+    assert len(got) == 2 * len(want)
+    assert all(math.isclose(math.log(r.predicted_price), want[r.id], abs_tol=1e-6) for r in got)
+
+
 def test_corrected_fields_and_lookup_diff(spark, tables_dir):
     fields = changes.corrected_sale_fields_job(spark, tables_dir).collect()
     assert fields and all(r.changed_columns and "id" not in r.changed_columns for r in fields)
