@@ -132,9 +132,9 @@ def test_city_counts_survive_split_batches_and_restart(spark, tables_dir, scratc
     os.makedirs(inbox)
 
     def run():
-        for q in city_counts_stream(parquet_stream(spark, inbox, FEED_LINES, files_per_batch=1),
-                                    f"{scratch}/sink", f"{scratch}/ck"):
-            q.awaitTermination()
+        q = city_counts_stream(parquet_stream(spark, inbox, FEED_LINES, files_per_batch=1),
+                               f"{scratch}/sink", f"{scratch}/ck")
+        q.awaitTermination()
 
     for i, f in enumerate(files):
         os.rename(f, os.path.join(inbox, os.path.basename(f)))
