@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from propsales.llm.batches import text_function
@@ -129,12 +129,20 @@ def _per_text(length: int, work, texts: pa.Array, *lists: pa.Array) -> list:
     return [work(data := (text or "").encode(), Segments(data, length, powers), *more) for text, *more in rows]
 
 
+def _mark(docs: DataFrame, key: str, text: str) -> Column:
+    """What a document's fingerprints are listed by: its key, or a number from
+    its text if it has none.  Documents may share it, as a fingerprint that is
+    repeated in one text is so in any other."""
+    return F.coalesce(key, F.hash(text).cast(docs.schema[key].dataType)).alias("key")
+
+
 def _with(docs: DataFrame, key: str, text: str, more: DataFrame) -> DataFrame:
-    """``key`` and ``text`` of the documents that ``more`` has columns for.
-    Most others are left out before the shuffle, by at most SIEVE slots."""
+    """``key``, own ``id`` and ``text`` of the documents that ``more`` has
+    columns for.  Most others are left out before the shuffle, by at most SIEVE
+    slots."""
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SIEVE))
     sieve = F.broadcast(more.select(slot("key").alias("_slot")).distinct())
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(_mark(docs, key, text), F.col(key).alias("id"), F.col(text).alias("text"))
     return rows.join(sieve, slot("key") == F.col("_slot"), "left_semi").join(more, "key")
 
 
@@ -142,8 +150,10 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
     """For every row ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     runs) and ``kept``, the remaining bytes.
 
-    Keys are unique, as removed bytes are looked up by them.  Other columns are
-    left out, so their names can't clash; an empty table gives an empty one.
+    Keys are numbers or strings.  Rows with the same key, or with none, are
+    documents of their own, and a repeated row makes all its long strings
+    repeated.  Other columns are left out, so their names can't clash; an empty
+    table gives an empty one.
     """
     shared_root(docs.sparkSession)  # sets a checkpoint folder in a local session
 
@@ -154,7 +164,7 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
     kind = "array<struct<anchor bigint, whole bigint, times int>>"
     counted = text_function(lambda: lambda part: pa.array(_per_text(length, count, part), pa.list_(pa.struct(
         [("anchor", pa.int64()), ("whole", pa.int64()), ("times", pa.int32())]))), kind)
-    found = docs.select(F.col(key).alias("key"), F.explode(counted(text)).alias("_s")).select("key", "_s.*").checkpoint()
+    found = docs.select(_mark(docs, key, text), F.explode(counted(text)).alias("_s")).select("key", "_s.*").checkpoint()
 
     equal = found.groupBy("anchor", "whole").agg(F.sum("times").alias("n"), F.min("key").alias("first"))
     shared = (equal.groupBy("anchor").agg(F.sum("n").alias("total"), F.min("n").alias("fewest"))
@@ -218,14 +228,15 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
             [("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     changed = (_with(docs, key, text, marks)
-               .select("key", F.octet_length("text").cast("bigint").alias("n_bytes"),
+               .select("id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
                        cut("text", "repeated", "open", "cores", "strings").alias("_c"))
-               .select("key", "n_bytes", "_c.*"))
+               .select("id", "n_bytes", "_c.*"))
     slot = F.pmod(F.xxhash64("key"), F.lit(SIEVE))
     sieve = F.broadcast(marks.select(slot.alias("_slot")).distinct())
-    rows = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).cast("binary").alias("kept"))
-    same = lambda df: df.select("key", F.octet_length("kept").cast("bigint").alias("n_bytes"),
+    rows = docs.select(_mark(docs, key, text), F.col(key).alias("id"),
+                       F.coalesce(text, F.lit("")).cast("binary").alias("kept"))
+    same = lambda df: df.select("id", F.octet_length("kept").cast("bigint").alias("n_bytes"),
                                 F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans"), "kept")
     untouched = same(rows.join(sieve, slot == F.col("_slot"), "left_anti"))
     beside = same(rows.join(sieve, slot == F.col("_slot"), "left_semi").join(marks.select("key"), "key", "left_anti"))
-    return untouched.unionByName(beside).unionByName(changed).withColumnRenamed("key", key)
+    return untouched.unionByName(beside).unionByName(changed).withColumnRenamed("id", key)

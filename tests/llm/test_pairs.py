@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from propsales.llm import jaccard, neighbours, repeats
 from propsales.llm.graph import components
@@ -84,6 +85,22 @@ def test_repeated_passages(spark):
     assert repeats.without_repeats(docs.limit(0), 100).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_repeated_passages_of_rows_that_share_a_key_or_have_none(spark, kind):
+    draw = random.Random(2)
+    some = lambda n: "".join(draw.choices("abcdefg ", k=n))
+    shared = [some(250) for _ in range(3)]
+    texts = [some(draw.randint(0, 150)) + draw.choice(shared)[draw.randint(0, 60):] + some(90) for _ in range(24)]
+    texts += [some(300), some(300), texts[0], None, None, ""]
+    keys = [None if i % 3 == 0 else i % 7 for i in range(len(texts))]
+    docs = spark.createDataFrame(list(zip(keys, texts)), "doc_id long, text string").withColumn(
+        "doc_id", F.col("doc_id").cast(kind))
+    left = repeats.without_repeats(docs, 100).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
+    want = without_repeats_by_brute_force(list(enumerate(texts)), 100)
+    assert Counter((None if r[0] is None else int(r[0]), *r[1:4], bytes(r[4])) for r in left) == Counter(
+        (key, *want[i]) for i, key in enumerate(keys))
+
+
 def test_nearest_vectors(spark):
     draw = np.random.default_rng(0)
     vectors = draw.standard_normal((1500, 16)) * draw.lognormal(0, 0.5, 1500)[:, None]
