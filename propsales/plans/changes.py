@@ -57,31 +57,29 @@ def snapshot_change_summary(parsed: DataFrame) -> DataFrame:
     lines: distinct payloads added and removed, and ids newly added,
     withdrawn or corrected, as ``snapshot_changes`` classifies them.
 
-    Each distinct (snapshot, payload) is tagged once as itself and once as
-    the previous snapshot of the next number; one grouping then tells, per
-    snapshot, which payloads came and went.  No payload is joined: snapshots
-    without a predecessor are left out once they are down to a row each.
+    Each line counts once for its own snapshot and once as the previous state
+    of the next number; one grouping then tells, per snapshot, which payloads
+    came and went, and whether both snapshots landed.  So lines are parsed
+    once, and no payload is joined.
     """
-    present = parsed.select("snapshot", *PAYLOAD).distinct()
-    snaps = present.select("snapshot").distinct()
-    cur = present.select("snapshot", *PAYLOAD, F.lit(1).alias("_cur"), F.lit(0).alias("_prev"))
-    nxt = present.select((F.col("snapshot") + 1).alias("snapshot"), *PAYLOAD,
-                         F.lit(0).alias("_cur"), F.lit(1).alias("_prev"))
-    pairs = snaps.join(snaps.select((F.col("snapshot") + 1).alias("snapshot")), "snapshot")
-    flags = (cur.unionByName(nxt).groupBy("snapshot", *PAYLOAD)
-                .agg((F.max("_cur") == 1).alias("_in_new"), (F.max("_prev") == 1).alias("_in_old")))
+    own = F.array(F.struct(F.col("snapshot"), F.lit(True).alias("_cur")),
+                  F.struct((F.col("snapshot") + 1).alias("snapshot"), F.lit(False).alias("_cur")))
+    flags = (parsed.select(F.inline(own), *PAYLOAD).groupBy("snapshot", *PAYLOAD)
+                   .agg(F.max("_cur").alias("_in_new"), (~F.min("_cur")).alias("_in_old")))
     added = F.col("_in_new") & ~F.col("_in_old")
     removed = F.col("_in_old") & ~F.col("_in_new")
-    per_id = (flags.where(added | removed).groupBy("snapshot", "id")
-                   .agg(F.count_if(added).alias("_a"), F.count_if(removed).alias("_r")))
-    ids = per_id.groupBy("snapshot").agg(
+    # Payloads that stay, which are most, share a row: they only tell what landed.
+    per_id = (flags.groupBy("snapshot", F.when(added | removed, F.col("id")).alias("id"))
+                   .agg(F.count_if(added).alias("_a"), F.count_if(removed).alias("_r"),
+                        F.max("_in_new").alias("_in_new"), F.max("_in_old").alias("_in_old")))
+    out = per_id.groupBy("snapshot").agg(
         F.sum("_a").alias("n_added_payloads"), F.sum("_r").alias("n_removed_payloads"),
-        F.count_if(F.col("_r") == 0).alias("n_new_ids"), F.count_if(F.col("_a") == 0).alias("n_withdrawn_ids"),
-        F.count_if((F.col("_a") > 0) & (F.col("_r") > 0)).alias("n_corrected_ids"))
-    out = pairs.join(ids, "snapshot", "left")
+        F.count_if((F.col("_a") > 0) & (F.col("_r") == 0)).alias("n_new_ids"),
+        F.count_if((F.col("_r") > 0) & (F.col("_a") == 0)).alias("n_withdrawn_ids"),
+        F.count_if((F.col("_a") > 0) & (F.col("_r") > 0)).alias("n_corrected_ids"),
+        (F.max("_in_new") & F.max("_in_old")).alias("_both"))
     counts = ["n_added_payloads", "n_removed_payloads", "n_new_ids", "n_withdrawn_ids", "n_corrected_ids"]
-    return out.select("snapshot", (F.col("snapshot") - 1).alias("previous"),
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    return out.where("_both").select("snapshot", (F.col("snapshot") - 1).alias("previous"), *counts)
 
 
 def corrected_fields(old: DataFrame, new: DataFrame) -> DataFrame:

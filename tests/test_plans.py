@@ -28,6 +28,10 @@ def test_no_payloads_of_a_snapshot_meet_in_a_join(spark, tables_dir):
     assert "LeftSemi" not in _plan(changes.snapshot_change_summary_job(spark, tables_dir))
 
 
+def test_lines_of_all_snapshots_are_parsed_once(spark, tables_dir):
+    assert _plan(changes.snapshot_change_summary_job(spark, tables_dir)).count("Scan parquet") == 1
+
+
 def test_only_needed_columns_are_read(spark, tables_dir):
     plan = _plan(reports.monthly_sales_by_city_job(spark, tables_dir))
     assert "ReadSchema: struct<transaction_date:date,city:string>" in plan
