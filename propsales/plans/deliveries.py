@@ -3,6 +3,7 @@ installing a new release of the postcode lookup."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,33 +20,43 @@ from propsales.sources.tables import load
 AREA = ["postcode", "name", "x", "y"]
 
 
-def merged(sales: DataFrame, payloads: DataFrame, loaded_at) -> DataFrame:
-    """Stored rows with the new and corrected sales of an incomplete delivery.
+def merged(sales: DataFrame, rec: DataFrame, loaded_at) -> DataFrame:
+    """Stored rows with the new and corrected sales of an incomplete delivery, from
+    their reconciliation (see ``operators.reconcile``).
 
     A stored row goes if the delivery has its id but not its payload; sales that
     the delivery lacks stay, and so do rows without an id.  Payloads that aren't
     stored are added once, stamped with ``loaded_at``.  Replaced payloads, which are
-    few, are found by grouping and then looked up by a fingerprint.
+    few, are found by grouping and then looked up, first by a hash.
     """
-    fingerprint = F.sha2(F.to_json(F.struct(*PAYLOAD), {"ignoreNullFields": "false"}), 256)
-    rec = R.reconcile(sales, payloads)
-    ids = payloads.select("id").where(F.col("id").isNotNull()).distinct()
-    replaced = R.removed_from(rec).join(ids, "id", "left_semi").select(fingerprint.alias("_payload"))
-    kept = sales.withColumn("_payload", fingerprint).join(replaced, "_payload", "left_anti").select(*SALES_COLUMNS)
+    ids = rec.where(F.col("in_feed") & F.col("id").isNotNull()).select("id").distinct()
+    look = [F.xxhash64(*PAYLOAD).alias("_hash"), F.struct(*PAYLOAD).alias("_payload")]
+    old = R.removed_from(rec).join(ids, "id", "left_semi").select(*look).alias("old")
+    rows = sales.select(*SALES_COLUMNS, *look).alias("rows")
+    same = (F.col("rows._hash") == F.col("old._hash")) & F.col("rows._payload").eqNullSafe(F.col("old._payload"))
+    kept = rows.join(old, same, "left_anti").select(*SALES_COLUMNS)
     return kept.unionByName(R.stamp_created(rec.where(F.col("in_feed") & ~F.col("in_table")), loaded_at))
 
 
 def merge_partial(spark: SparkSession, lines: DataFrame, root: str, snapshot: int, loaded_at,
                   table: str = "sales") -> None:
     """Merge an incomplete delivery into the current sales version and publish the
-    result.  Invalid lines are set aside with their reasons and fail nothing."""
+    result.  Invalid lines are set aside with their reasons and fail nothing.
+
+    The reconciliation is kept (memory and disk) until the result is written, as
+    it is read three times; a lost block is simply recomputed."""
     parsed = parse_lines(lines)
     rejected = store.version_path(root, "rejected_lines", snapshot)
     line_errors(parsed).write.mode("errorifexists").parquet(rejected)
-    sales = merged(store.read_current_sales(spark, root, table), valid_rows(parsed), loaded_at)
-    # The version keeps the snapshot it reflects: a partial delivery is no new state of the feed.
-    version = store.publish_sales(spark, sales, root, f"merge of incomplete snapshot {snapshot}",
-                                  store.applied_snapshot(spark, root, table), table)
+    current = store.read_current_sales(spark, root, table)
+    rec = R.reconcile(current, valid_rows(parsed)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The version keeps the snapshot it reflects: a partial delivery is no new state of the feed.
+        version = store.publish_sales(spark, merged(current, rec, loaded_at), root,
+                                      f"merge of incomplete snapshot {snapshot}",
+                                      store.applied_snapshot(spark, root, table), table)
+    finally:
+        rec.unpersist()
     store.publish(spark, root, "rejected_lines", rejected, f"version {version} of {table}", snapshot)
 
 

@@ -4,11 +4,13 @@ Python on the same tables."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from propsales.functions.columns import outward_code
 from propsales.plans import changes, deliveries, feedchecks, pipelines, streams, summaries
 from propsales.schema import PAYLOAD, SALES_COLUMNS
 from propsales.sinks import store
+from propsales.sources.feed import snapshot_lines
 from propsales.sources.tables import load
 from tests.compare import as_bag
 
@@ -29,6 +31,19 @@ def test_partial_deliveries_replace_and_add_but_never_withdraw(spark, request, w
     assert as_bag(got.select("created", *PAYLOAD).collect()) == as_bag(rows)
 
 
+def test_a_delivery_is_read_for_its_errors_and_once_for_its_sales(spark, tables_dir, scratch):
+    store.adopt(spark, scratch, "sales", f"{tables_dir}/sold_homes.parquet", "test")
+    lines, seen = snapshot_lines(load(spark, tables_dir, "feed_rows"), 1007), spark.sparkContext.accumulator(0)
+
+    def counted(line):
+        seen.add(1)
+        return line
+
+    watched = lines.withColumn("line", F.udf(counted, "string").asNondeterministic()("line"))
+    deliveries.merge_partial(spark, watched, scratch, 1007, "2026-11-01")
+    assert seen.value == 2 * lines.count()
+
+
 def test_a_release_keeps_dropped_areas_in_use(spark, tables_dir, scratch):
     release = {tuple(r)[1:] for r in feedchecks.load_outcode_file_job(spark, tables_dir).collect()}
     used = {r[0] for r in load(spark, tables_dir, "sold_homes").select(outward_code()).distinct().collect()}
