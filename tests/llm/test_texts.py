@@ -94,15 +94,14 @@ def test_trees_add_a_card_with_a_wrong_digit(spark):
     assert private.train(frame(spark, [])) is None
 
 
-def test_examples_for_the_trees_are_bounded_however_long_the_texts(spark, monkeypatch):
+def test_examples_for_the_trees_are_bounded_however_long_the_texts(spark):
     # Made-up addresses, and a card number that is only used for tests.
-    docs = frame(spark, [" ".join(f"x{i}@mail.example 4111 1111 1111 1111," for i in range(200))] * 5)
-    fitted = []
-    create = type(spark).createDataFrame
-    monkeypatch.setattr(type(spark), "createDataFrame",
-                        lambda self, rows, *a, **b: fitted.append(len(rows)) or create(self, rows, *a, **b))
-    assert private.train(docs, sample_examples=800, trees=1) is not None
-    assert 400 < fitted[0] < 800  # three quarters
+    texts = [" ".join(f"x{i}@mail.example 4111 1111 1111 1111," for i in range(200))] * 5
+    docs = frame(spark, texts)
+    rows = private.labelled(docs, "doc_id", "text").collect()
+    assert sum(r["fit"] + r["kept"] for r in rows) == sum(len(private.examples(t)) for t in texts) > 5000
+    assert len(rows) == len({tuple(r["x"]) for r in rows}) < 100  # equal ones are one row
+    assert private.train(docs, trees=1) is not None
 
 
 def test_passages_are_found_with_edits_and_nowhere_else(spark):
