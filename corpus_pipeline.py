@@ -15,18 +15,24 @@ from propsales.llm.queries import table, tokenizer
 from propsales.session import fresh_dir
 
 
+SURE = 0.6  # score from which a text's language counts against the stated one
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents whose language can be told, those with letters, and names
-    the language of those that come without one.
+    """Keeps documents whose language is known: those with letters, unless their
+    text is plainly in another language than ``lang`` says.  Names the language
+    of those that come without one.
 
     Where no document has a known language to learn from, ``lang`` stays null.
     """
-    kept = docs.where(language.has_letter("text"))
     model = language.train(docs)
     if model is None:
-        return kept
-    unknown = F.when(F.col("lang").isNull(), F.col("text"))
-    return kept.withColumn("lang", F.coalesce("lang", language.language_of(spark, model, unknown)["lang_pred"]))
+        return docs.where(language.has_letter("text"))
+    told = unused(docs, "told")
+    docs = docs.withColumn(told, language.language_of(spark, model, "text"))
+    name, score = docs[told]["lang_pred"], docs[told]["score"]
+    fits = F.col("lang").isNull() | (F.col("lang") == name) | (score < SURE)
+    return docs.where((name != language.UNDETERMINED) & fits).withColumn("lang", F.coalesce("lang", name)).drop(told)
 
 
 def unused(docs: DataFrame, name: str) -> str:

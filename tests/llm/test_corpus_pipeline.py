@@ -29,6 +29,15 @@ def test_missing_languages_are_filled_in(spark):
     assert lang == {i: "en" for i in range(20)} | {i: "de" for i in range(20, 40)} | {40: "en", 41: "de"}
 
 
+def test_texts_in_another_language_than_stated_go(spark):
+    english, german = "the house and the garden with the old tree", "das Haus und der Garten mit dem alten Baum"
+    known = documents(spark, [(i, f"{english} {i}") for i in range(40)], "en").union(
+        documents(spark, [(i, f"{german} {i}") for i in range(40, 80)], "de"))
+    wrong = documents(spark, [(80, english)], "de").union(documents(spark, [(81, german)], "en"))
+    kept = corpus_pipeline.known_language(spark, known.union(wrong), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(80))
+
+
 def test_one_row_stays_of_each_id_and_of_copies_without_one(spark):
     text = lambda word: " ".join(f"{word}{i}" for i in range(30))
     rows = [(1, text("a")), (1, text("a")), (2, text("b")), (2, text("b") + " and more"), (3, text("a")),
