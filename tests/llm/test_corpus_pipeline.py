@@ -55,3 +55,14 @@ def test_other_columns_keep_their_values_whatever_their_names(spark):
     assert sorted(kept.columns) == sorted(docs.columns)
     assert sorted((r["doc_id"], r["key"], r["_id"], r["longest"], r["a.b"], r["component_id"]) for r in kept.collect()) == [
         (1, "some more words", 1, 1, 2, 3), (2, "others", 2, 1, 2, 3)]
+
+
+def test_each_task_reads_its_texts_in_one_python_process(spark, monkeypatch):
+    docs = documents(spark, [(i, f"some words and the number {i}") for i in range(9)], "en")
+    steps = lambda df: df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+    assert steps(corpus_pipeline.known_language(spark, docs, "")) == 1
+
+    seen, checkpoint = [], type(docs).checkpoint
+    monkeypatch.setattr(type(docs), "checkpoint", lambda df, *args: seen.append(steps(df)) or checkpoint(df, *args))
+    corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert max(seen) == 1
